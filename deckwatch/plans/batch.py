@@ -18,7 +18,7 @@ from deckwatch.operators import monitor as mon
 from deckwatch.operators import readings as rd
 from deckwatch.operators import series, windows
 from deckwatch.operators.lookups import lookup_problems
-from deckwatch.session import use_utc
+from deckwatch.session import materialize, use_utc
 from deckwatch.sources import tables as src
 
 
@@ -245,7 +245,9 @@ def orphan_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counters of the monitor page."""
-    return mon.monitor_summary(_readings(spark, tables_dir), _alarms(spark, tables_dir))
+    readings = materialize(_readings(spark, tables_dir))
+    return mon.monitor_summary(readings, al.threshold_alarms(readings,
+                                                             src.rules(spark, tables_dir)))
 
 
 def latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,8 +268,9 @@ def recent_events(spark: SparkSession, tables_dir: str, sensor_type: str | None
 
 def event_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display rows of the event feed."""
-    return mon.event_feed_rows(_readings(spark, tables_dir), src.catalog(spark, tables_dir),
-                               _alarms(spark, tables_dir))
+    readings = materialize(_readings(spark, tables_dir))
+    return mon.event_feed_rows(readings, src.catalog(spark, tables_dir),
+                               al.threshold_alarms(readings, src.rules(spark, tables_dir)))
 
 
 def sensor_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +296,7 @@ def busiest_sensors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-device maintenance report."""
-    readings = _readings(spark, tables_dir)
+    readings = materialize(_readings(spark, tables_dir))
     catalog = src.catalog(spark, tables_dir)
     known = rd.known_readings(readings, catalog)
     return mon.sensor_health_report(
@@ -304,7 +307,7 @@ def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report per catalog type."""
-    readings = _readings(spark, tables_dir)
+    readings = materialize(_readings(spark, tables_dir))
     catalog = src.catalog(spark, tables_dir)
     known = rd.known_readings(readings, catalog)
     return mon.daily_type_summary(known, rd.out_of_range_readings(known, catalog),

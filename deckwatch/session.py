@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Optional setting naming the folder where jobs keep their tables.
 STORE_CONF = "spark.deckwatch.storeDir"
@@ -68,3 +68,16 @@ def store_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the storage root for one run of a job."""
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a job that reads it several times.
+
+    Uses a reliable checkpoint in the cluster's shared checkpoint folder,
+    which also cuts the lineage, so a lost executor never forces the JSON
+    parse to be redone from the raw topic. Without a configured checkpoint
+    folder the plan is returned unchanged and simply recomputed per use.
+    """
+    if df.isStreaming or checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
