@@ -119,7 +119,10 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         .alias("metadata"),
         F.when(F.col("parking_lot").isNotNull() | F.col("floor").isNotNull()
                | F.col("section").isNotNull(), location).alias("location"))
-    return readings.select("msg_id", F.to_json(body).alias("json"))
+    # to_json quotes non-finite doubles; the wire format carries them as bare tokens.
+    text = F.regexp_replace(F.to_json(body), r'"value":"(NaN|Infinity|-Infinity)"',
+                            r'"value":$1')
+    return readings.select("msg_id", text.alias("json"))
 
 
 def enrich(readings: DataFrame, catalog: DataFrame) -> DataFrame:

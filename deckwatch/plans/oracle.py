@@ -139,7 +139,9 @@ cand AS (
   GROUP BY sensor_type
 )
 SELECT c.sensor_type, coalesce(cand.r.value, c.default_value) AS value, cand.r.ts AS ts,
-       cand.r.msg_id AS msg_id, cand.r IS NULL AS is_default
+       cand.r.msg_id AS msg_id, cand.r IS NULL AS is_default,
+       format('{:.2f}', coalesce(cand.r.value, c.default_value)) || ' ' || c.unit
+         AS value_label
 FROM sensor_catalog c LEFT JOIN cand ON c.sensor_type = cand.sensor_type
 """
 
