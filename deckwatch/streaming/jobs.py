@@ -55,16 +55,27 @@ def unique_messages(raw: DataFrame) -> DataFrame:
     return raw.withWatermark("broker_ts", COPY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
 
 
+def parsed_stream(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
+    """Parsed messages of a stream, one row per msg_id.
+
+    As in batch, rows are hash-partitioned by msg_id before parsing, so the
+    parse runs in every task and the de-duplication state reuses that
+    partitioning; filters on ``reason`` stay above the de-duplication, so
+    each payload is parsed once.
+    """
+    spread = raw.withWatermark("broker_ts", COPY_WINDOW).repartition("msg_id")
+    return (rd.parse_messages(spread, keep_payload_hash)
+            .dropDuplicatesWithinWatermark(["msg_id"]))
+
+
 def decoded_stream(raw: DataFrame) -> DataFrame:
     """Decoded readings of a message stream."""
-    parsed = rd.parse_messages(unique_messages(raw))
-    return parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return parsed_stream(raw).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
 def rejected_stream(raw: DataFrame) -> DataFrame:
-    parsed = rd.parse_messages(unique_messages(raw))
-    return parsed.filter(F.col("reason").isNotNull()).select("msg_id", "broker_ts", "reason",
-                                                            "payload")
+    return parsed_stream(raw).filter(F.col("reason").isNotNull()).select(
+        "msg_id", "broker_ts", "reason", "payload")
 
 
 def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -245,7 +256,7 @@ def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
     while it is written four times.
     """
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        parsed = rd.parse_messages(batch).dropDuplicates(["msg_id"]).persist()
+        parsed = rd.messages_once(batch).persist()
         try:
             readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
             keyed.insert_new(rd.restamp(readings, clock), f"{folder}/readings", ["msg_id"])
@@ -403,7 +414,7 @@ def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
     arrival time per payload seen in the last ``window_s`` of broker time,
     versioned per batch like the series tail.
     """
-    parsed = rd.parse_messages(unique_messages(raw), keep_payload_hash=True)
+    parsed = parsed_stream(raw, keep_payload_hash=True)
     decoded = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS, "payload_hash")
 
     def step(batch: DataFrame, batch_id: int) -> None:
