@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deckwatch.functions.labels import clean_value
 
-# Reference window length of the aggregate store, in seconds.
+# Window length of the stored aggregates, in seconds.
 MINUTE = 60
 
 

@@ -58,8 +58,12 @@ def insert_new(df: DataFrame, path: str, keys: list[str],
     spark = df.sparkSession
     new = df
     if exists(spark, path):
-        stored = read(spark, path, df.schema).select(*keys)
-        new = df.join(stored, keys, "left_anti")
+        cols = [*keys, *(partition_by or [])]
+        stored = read(spark, path, df.schema).select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+        # A key's partition value is a function of the row, so matching it too
+        # changes nothing but lets Spark skip stored partitions.
+        cond = [df[c].eqNullSafe(stored[f"_s_{c}"]) for c in cols]
+        new = df.join(stored, cond, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
