@@ -38,18 +38,30 @@ def parse_messages(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame
         *[c for c in ["payload_hash"] if keep_payload_hash])
 
 
+def spread_if_few(raw: DataFrame) -> DataFrame:
+    """Hash-partition ``raw`` by msg_id when its scan has fewer tasks than cores.
+
+    With many landed files (the normal case at scale) the parse runs where
+    the files are read and only the parsed, pruned columns are shuffled for
+    the de-duplication. With only a few files the parse would run in a few
+    tasks, so the raw rows are spread first; the de-duplication then reuses
+    that partitioning and needs no second shuffle.
+    """
+    if raw.isStreaming:
+        return raw
+    if raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism:
+        return raw.repartition("msg_id")
+    return raw
+
+
 def messages_once(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
     """Parsed messages, one row per msg_id (landed copies collapsed).
 
-    The raw rows are hash-partitioned by msg_id before parsing: copies meet
-    in one task, the parse is spread over all tasks even when the landed
-    files are few, and the de-duplication needs no second shuffle. Filters
-    on ``reason`` are applied above the de-duplication, so the JSON is
-    parsed once per row rather than once for the filter and again for the
-    output.
+    Filters on ``reason`` are applied above the de-duplication, so the JSON
+    is parsed once per row rather than once for the filter (which Catalyst
+    would otherwise push into the parse) and again for the output.
     """
-    spread = raw if raw.isStreaming else raw.repartition("msg_id")
-    return parse_messages(spread, keep_payload_hash).dropDuplicates(["msg_id"])
+    return parse_messages(spread_if_few(raw), keep_payload_hash).dropDuplicates(["msg_id"])
 
 
 def decode_readings(raw: DataFrame) -> DataFrame:

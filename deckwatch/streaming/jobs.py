@@ -58,13 +58,12 @@ def unique_messages(raw: DataFrame) -> DataFrame:
 def parsed_stream(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
     """Parsed messages of a stream, one row per msg_id.
 
-    As in batch, rows are hash-partitioned by msg_id before parsing, so the
-    parse runs in every task and the de-duplication state reuses that
-    partitioning; filters on ``reason`` stay above the de-duplication, so
-    each payload is parsed once.
+    The parse runs where the source partitions are read and only parsed
+    columns reach the de-duplication's shuffle; filters on ``reason`` stay
+    above the de-duplication, so each payload is parsed once.
     """
-    spread = raw.withWatermark("broker_ts", COPY_WINDOW).repartition("msg_id")
-    return (rd.parse_messages(spread, keep_payload_hash)
+    marked = raw.withWatermark("broker_ts", COPY_WINDOW)
+    return (rd.parse_messages(marked, keep_payload_hash)
             .dropDuplicatesWithinWatermark(["msg_id"]))
 
 
