@@ -329,3 +329,13 @@ def aggregate_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFra
     """Stored versus recomputed minute aggregates: stale, missing, orphan."""
     computed = windows.minute_window_stats(_readings(spark, tables_dir))
     return hist.reconcile(src.history(spark, tables_dir), computed)
+
+
+def occupancy_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current occupancy per parking lot and floor from each device's latest reading."""
+    return mon.occupancy_by_location(_readings(spark, tables_dir))
+
+
+def sensor_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day, the share of spanned minutes that had a reading."""
+    return mon.sensor_uptime(_readings(spark, tables_dir))

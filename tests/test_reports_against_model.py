@@ -249,3 +249,29 @@ def test_approximations_within_bounds(spark, case):
             target = math.ceil(frac * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_occupancy_by_location(spark, case):
+    g = case["good"]
+    occ = g[(g.sensor_type == "occupancy") & g.sensor_id.notna() & g.tsd.notna()
+            & g.value.apply(model.is_num) & g.parking_lot.notna() & g.floor.notna()]
+    last = occ.sort_values(["tsd", "msg_id"]).groupby("sensor_id").tail(1)
+    exp = {(lot, fl): (len(grp), max(grp.value))
+           for (lot, fl), grp in last.groupby(["parking_lot", "floor"])}
+    got = {(r["parking_lot"], r["floor"]): (r["devices"], r["max_occupancy"])
+           for r in rows(batch.occupancy_by_location(spark, case["dir"]))}
+    assert got == exp
+
+
+def test_sensor_uptime(spark, case):
+    g = case["good"]
+    dev = g[g.sensor_id.notna() & g.tsd.notna()]
+    dev = dev.assign(day=dev.tsd.dt.date, minute=dev.tsd.dt.floor("min"))
+    exp = {}
+    for (s, d), grp in dev.groupby(["sensor_id", "day"]):
+        mins = set(grp.minute)
+        span = int((max(mins) - min(mins)).total_seconds() // 60) + 1
+        exp[(s, d)] = (len(mins), span)
+    got = {(r["sensor_id"], r["day"]): (r["active_minutes"], r["span_minutes"])
+           for r in rows(batch.sensor_uptime(spark, case["dir"]))}
+    assert got == exp
