@@ -179,3 +179,99 @@ WHERE sensor_type = 'temperature'
   AND window_start >= TIMESTAMPTZ '2026-03-01 18:00:00+00'
   AND window_start < TIMESTAMPTZ '2026-03-02 00:30:00+00'
 """
+
+# A critical text for each located distance reading below 50 cm.
+PROXIMITY_ALERTS = "WITH " + DECODED + """
+SELECT msg_id AS event_id, ts, broker_ts, sensor_id, value,
+       'CRITICAL ALERT: Distance to next car is ' || format('{:.2f}', value) || 'cm at '
+         || parking_lot || ', Floor ' || floor || ', Section ' || section AS message
+FROM readings
+WHERE sensor_type = 'distance' AND value IS NOT NULL AND NOT isnan(value) AND value < 50
+  AND parking_lot IS NOT NULL AND floor IS NOT NULL AND section IS NOT NULL
+"""
+
+# Readings whose type is exactly a catalog type.
+KNOWN_SENSOR_READINGS = "WITH " + DECODED + """
+SELECT msg_id, broker_ts, ts, sensor_id, sensor_type, value, parking_lot, floor, section, unit,
+       description
+FROM readings WHERE sensor_type IN (SELECT sensor_type FROM sensor_catalog)
+"""
+
+# Known readings outside the inclusive catalog range, with how far outside.
+OUT_OF_RANGE_READINGS = "WITH " + DECODED + """
+SELECT r.msg_id, r.sensor_id, r.sensor_type, r.ts, r.value, c.min_value, c.max_value,
+       CASE WHEN r.value < c.min_value THEN c.min_value - r.value
+            ELSE r.value - c.max_value END AS excess
+FROM readings r JOIN sensor_catalog c ON r.sensor_type = c.sensor_type
+WHERE r.value IS NOT NULL AND NOT isnan(r.value)
+  AND (r.value < c.min_value OR r.value > c.max_value)
+"""
+
+# Known readings clamped into the catalog range.
+CLAMPED_READINGS = "WITH " + DECODED + """,
+j AS (
+  SELECT r.msg_id, r.sensor_type, r.value,
+    CASE WHEN r.value IS NULL OR isnan(r.value) THEN r.value
+         WHEN r.value < c.min_value THEN c.min_value
+         WHEN r.value > c.max_value THEN c.max_value ELSE r.value END AS clamped_value
+  FROM readings r JOIN sensor_catalog c ON r.sensor_type = c.sensor_type
+)
+SELECT msg_id, sensor_type, value, clamped_value,
+       coalesce(NOT isnan(value) AND clamped_value <> value, FALSE) AS was_clamped
+FROM j
+"""
+
+# Readings without event time, or with event time after broker arrival.
+TIMESTAMP_ANOMALIES = "WITH " + DECODED + """
+SELECT msg_id, broker_ts, ts, sensor_type,
+       CASE WHEN ts IS NULL THEN 'missing' ELSE 'ahead' END AS problem,
+       CASE WHEN ts IS NULL THEN NULL
+            ELSE (epoch_us(ts) - epoch_us(broker_ts)) / 1e6 END AS ahead_s
+FROM readings WHERE ts IS NULL OR ts > broker_ts
+"""
+
+# Fifteen-minute windows per sensor type, with reading counts.
+WINDOW_STATS_BY_LENGTH = "WITH " + DECODED + """
+SELECT make_timestamp((epoch_us(ts) // 900000000) * 900000000) AS window_start,
+       make_timestamp((epoch_us(ts) // 900000000) * 900000000 + 900000000) AS window_end,
+       sensor_type, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(value) THEN value END) AS avg_value,
+       min(CASE WHEN NOT isnan(value) THEN value END) AS min_value,
+       max(CASE WHEN NOT isnan(value) THEN value END) AS max_value
+FROM readings WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
+
+# Hourly aggregates per parking lot, floor and sensor type.
+LOCATION_WINDOW_STATS = "WITH " + DECODED + """
+SELECT parking_lot, floor, sensor_type, date_trunc('hour', ts) AS hour_start,
+       count(*) AS readings,
+       avg(CASE WHEN NOT isnan(value) THEN value END) AS avg_value,
+       min(CASE WHEN NOT isnan(value) THEN value END) AS min_value,
+       max(CASE WHEN NOT isnan(value) THEN value END) AS max_value
+FROM readings WHERE ts IS NOT NULL
+GROUP BY ALL
+"""
+
+# Devices silent for more than fifteen minutes before the last arrival.
+STALE_SENSORS = "WITH " + DECODED + """,
+dev AS (
+  SELECT sensor_id, max(broker_ts) AS last_seen,
+         arg_max(sensor_type, (broker_ts, msg_id)) AS sensor_type
+  FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+)
+SELECT sensor_id, sensor_type, last_seen,
+       (epoch_us((SELECT max(broker_ts) FROM readings)) - epoch_us(last_seen)) / 1e6
+         AS silent_s
+FROM dev
+WHERE (epoch_us((SELECT max(broker_ts) FROM readings)) - epoch_us(last_seen)) / 1e6 > 900
+"""
+
+# The ten devices with most readings and their share.
+BUSIEST_SENSORS = "WITH " + DECODED + """,
+c AS (SELECT sensor_id, count(*) AS readings FROM readings
+      WHERE sensor_id IS NOT NULL GROUP BY sensor_id)
+SELECT row_number() OVER (ORDER BY readings DESC, sensor_id)::INTEGER AS rank, sensor_id,
+       readings, readings / (SELECT sum(readings) FROM c) AS share
+FROM c ORDER BY readings DESC, sensor_id LIMIT 10
+"""

@@ -26,6 +26,15 @@ CASES = {
     "latest_values": (oracle.LATEST_VALUES, batch.latest_values),
     "override_audit": (oracle.OVERRIDE_AUDIT, batch.override_audit),
     "aggregate_history_range": (oracle.AGGREGATE_HISTORY_RANGE, batch.aggregate_history_range),
+    "proximity_alerts": (oracle.PROXIMITY_ALERTS, batch.proximity_alerts),
+    "known_sensor_readings": (oracle.KNOWN_SENSOR_READINGS, batch.known_sensor_readings),
+    "out_of_range_readings": (oracle.OUT_OF_RANGE_READINGS, batch.out_of_range_readings),
+    "clamped_readings": (oracle.CLAMPED_READINGS, batch.clamped_readings),
+    "timestamp_anomalies": (oracle.TIMESTAMP_ANOMALIES, batch.timestamp_anomalies),
+    "window_stats_by_length": (oracle.WINDOW_STATS_BY_LENGTH, batch.window_stats_by_length),
+    "location_window_stats": (oracle.LOCATION_WINDOW_STATS, batch.location_window_stats),
+    "stale_sensors": (oracle.STALE_SENSORS, batch.stale_sensors),
+    "busiest_sensors": (oracle.BUSIEST_SENSORS, batch.busiest_sensors),
 }
 
 
