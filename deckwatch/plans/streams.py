@@ -47,8 +47,8 @@ def stream_window_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     sj.watermark_windows(raw, folder + "/state", folder + "/checkpoint",
                          final_path=folder + "/final")
     return keyed.table_rows(spark, folder + "/final",
-                                   ["window_start", "window_end", "sensor_type", "avg_value",
-                                    "min_value", "max_value"], sj.FINAL_SCHEMA)
+                            ["window_start", "window_end", "sensor_type", "avg_value",
+                             "min_value", "max_value"], sj.FINAL_SCHEMA)
 
 
 def minute_aggregates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,5 +156,4 @@ def stream_override_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     sj.override_merge(raw, ov, src.catalog(spark, tables_dir), folder + "/merged",
                       folder + "/checkpoint")
     return keyed.table_rows(spark, folder + "/merged",
-                                   [c.split()[0] for c in MERGED_SCHEMA.split(", ")],
-                                   MERGED_SCHEMA)
+                            [c.split()[0] for c in MERGED_SCHEMA.split(", ")], MERGED_SCHEMA)

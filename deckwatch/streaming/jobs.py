@@ -346,7 +346,7 @@ TAIL_SCHEMA = "sensor_type STRING, pos INT, msg_id BIGINT, ts TIMESTAMP, value D
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, p = keyed._fs_path(spark, folder)
+    fs, p = keyed.fs_path(spark, folder)
     if not fs.exists(p):
         return []
     out = []

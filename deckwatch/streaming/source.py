@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckwatch.sinks.keyed import _fs_path
+from deckwatch.sinks.keyed import fs_path
 from deckwatch.sources.tables import MESSAGES_SCHEMA, OVERRIDES_SCHEMA
 
 # msg_id packs the topic partition above the offset: partition * 2^40 + offset.
@@ -20,7 +20,7 @@ PARTITION_SHIFT = 40
 
 def stream_location(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -36,7 +36,7 @@ def file_stream(spark: SparkSession, path: str, schema: str,
 
 def landed_files(spark: SparkSession, path: str) -> int:
     """Number of data files at ``path`` (1 for a single file)."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return 0
     if fs.getFileStatus(p).isFile():

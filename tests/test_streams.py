@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from deckwatch.operators import history as hist
-from deckwatch.operators import readings as rd
 from deckwatch.operators import windows
 from deckwatch.plans import batch, jobs
 from deckwatch.sinks import keyed
