@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwatch.functions import labels
-from deckwatch.operators.lookups import rules_lookup
+from deckwatch.operators.lookups import bounded_broadcast, rules_lookup
 
 # Columns of an alarm row.
 ALARM_COLUMNS = ["alarm_id", "ts", "broker_ts", "sensor_id", "sensor_type", "value",
@@ -23,20 +23,29 @@ OUTBOX_COLUMNS = ["event_id", "ts", "value", "message"]
 PROXIMITY_LIMIT_CM = 50.0
 
 
-def threshold_alarms(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """At most one alarm per reading that crosses its type's thresholds."""
-    joined = readings.join(rules_lookup(rules), "sensor_type")
+def with_severity(readings: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Readings with ``severity`` and the rule's alarm ``message`` (null when none).
+
+    The rules are broadcast, so this is a map-side lookup on every reading.
+    """
+    joined = readings.join(rules_lookup(rules), "sensor_type", how)
     v = F.col("value") * F.col("direction")
     crit = F.col("critical") * F.col("direction")
     warn = F.col("warning") * F.col("direction")
-    number = labels.is_number(F.col("value"))
+    number = labels.is_number(F.col("value")) & F.col("direction").isNotNull()
     severity = (F.when(number & (v >= crit), F.lit("critical"))
                 .when(number & (v >= warn), F.lit("warning")))
     message = (F.when(F.col("severity") == "critical", F.col("critical_message"))
-               .otherwise(F.col("warning_message")))
-    flagged = joined.withColumn("severity", severity).filter(F.col("severity").isNotNull())
+               .when(F.col("severity") == "warning", F.col("warning_message")))
+    return (joined.withColumn("severity", severity).withColumn("message", message)
+            .drop("direction", "warning", "critical", "warning_message", "critical_message"))
+
+
+def threshold_alarms(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """At most one alarm per reading that crosses its type's thresholds."""
+    flagged = with_severity(readings, rules).filter(F.col("severity").isNotNull())
     return flagged.select(F.col("msg_id").alias("alarm_id"), "ts", "broker_ts", "sensor_id",
-                          "sensor_type", "value", "severity", message.alias("message"),
+                          "sensor_type", "value", "severity", "message",
                           "parking_lot", "floor", "section")
 
 
@@ -152,8 +161,11 @@ def orphan_acks(acks: DataFrame, alarms: DataFrame, messages: DataFrame) -> Data
     per_id = acks.groupBy("alarm_id").agg(F.count(F.lit(1)).alias("ack_rows"),
                                          F.min("acked_ts").alias("first_acked_ts"))
     orphans = per_id.join(alarms.select("alarm_id"), "alarm_id", "left_anti")
-    known_ids = messages.select(F.col("msg_id").alias("alarm_id")).distinct() \
-        .withColumn("is_msg", F.lit(True))
+    # Orphans are few next to the messages: probe the messages with them
+    # (broadcast when their size allows) instead of shuffling every msg_id.
+    ids = bounded_broadcast(orphans.select(F.col("alarm_id").alias("msg_id")))
+    known_ids = (messages.select("msg_id").join(ids, "msg_id", "left_semi").distinct()
+                 .select(F.col("msg_id").alias("alarm_id"), F.lit(True).alias("is_msg")))
     tagged = orphans.join(known_ids, "alarm_id", "left")
     return tagged.select("alarm_id",
                          F.when(F.col("is_msg"), F.lit("not_alarm"))

@@ -268,9 +268,8 @@ def recent_events(spark: SparkSession, tables_dir: str, sensor_type: str | None
 
 def event_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display rows of the event feed."""
-    readings = materialize(_readings(spark, tables_dir))
-    return mon.event_feed_rows(readings, src.catalog(spark, tables_dir),
-                               al.threshold_alarms(readings, src.rules(spark, tables_dir)))
+    return mon.event_feed_rows(_readings(spark, tables_dir), src.catalog(spark, tables_dir),
+                               src.rules(spark, tables_dir))
 
 
 def sensor_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:

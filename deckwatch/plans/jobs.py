@@ -16,7 +16,7 @@ from deckwatch.operators import alarms as al
 from deckwatch.operators import history as hist
 from deckwatch.operators import readings as rd
 from deckwatch.operators import windows
-from deckwatch.session import run_folder, use_utc
+from deckwatch.session import materialize, run_folder, use_utc
 from deckwatch.sinks import keyed
 from deckwatch.sources import tables as src
 
@@ -150,9 +150,11 @@ def readings_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the landed topic into the readings table; quarantine the rejects."""
     use_utc(spark)
     folder = run_folder(spark, "readings_table_write")
-    raw = src.messages(spark, tables_dir)
-    replace_readings(rd.decode_readings(raw), folder + "/readings")
-    store_rejects(rd.rejected_messages(raw), folder + "/quarantine")
+    # Parse the topic once; both tables are written from the same rows.
+    parsed = materialize(rd.messages_once(src.messages(spark, tables_dir)))
+    replace_readings(parsed.filter(F.col("reason").isNull()).select(*rd.READING_COLUMNS),
+                     folder + "/readings")
+    store_rejects(parsed.filter(F.col("reason").isNotNull()), folder + "/quarantine")
     return read_readings(spark, folder + "/readings")
 
 
