@@ -2,9 +2,11 @@
 
 Every job checkpoints to its own folder and writes through keyed tables, so
 stopping and restarting it, or replaying a micro-batch after a crash, neither
-loses nor double-counts messages. Landed copies of a message (same msg_id,
-same broker_ts) are dropped with ``dropDuplicatesWithinWatermark`` on
-arrival time, which keeps the de-duplication state bounded.
+loses nor double-counts messages. Jobs whose outputs are all keyed by msg_id
+parse and de-duplicate each batch on its own and let the keyed tables absorb
+copies landed in later batches. Jobs that aggregate drop landed copies (same
+msg_id, same broker_ts) with ``dropDuplicatesWithinWatermark`` on arrival
+time, which keeps that state bounded.
 
 Jobs are started with ``availableNow`` by default (process what has landed,
 then stop), which is how they are scheduled offline and tested; pass another
@@ -50,9 +52,35 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     run(df.writeStream.outputMode(mode).foreachBatch(fn), checkpoint, trigger)
 
 
-def unique_messages(raw: DataFrame) -> DataFrame:
-    """The message stream with landed copies (same msg_id) dropped."""
-    return raw.withWatermark("broker_ts", COPY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
+def non_empty(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run ``fn`` on a kept-in-memory batch, skipping batches without rows.
+
+    A batch is read several times by the steps below; keeping it in memory
+    avoids recomputing its source for each read. Empty batches (the ones a
+    watermark triggers to clean up state) write nothing.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            if not kept.isEmpty():
+                fn(kept, batch_id)
+        finally:
+            kept.unpersist()
+    return step
+
+
+def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None) -> None:
+    """Feed each batch of messages, parsed once and one row per msg_id, to ``fn``.
+
+    For jobs whose every output is a table keyed by msg_id: a message landed
+    again in a later batch finds its key stored and adds nothing, so the
+    stream keeps no de-duplication state of its own.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        fn(rd.messages_once(batch), batch_id)
+
+    each_batch(raw, non_empty(step), checkpoint, trigger)
 
 
 def parsed_stream(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
@@ -72,11 +100,6 @@ def decoded_stream(raw: DataFrame) -> DataFrame:
     return parsed_stream(raw).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
-def rejected_stream(raw: DataFrame) -> DataFrame:
-    return parsed_stream(raw).filter(F.col("reason").isNotNull()).select(
-        "msg_id", "broker_ts", "reason", "payload")
-
-
 def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed.write_new_table(batch, path)
@@ -198,7 +221,7 @@ def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
             done = window_rows(state.filter(F.col("window_end") <= mark))
             keyed.insert_new(done, final_path, ["sensor_type", "window_start"])
 
-    each_batch(decoded_stream(raw), step, checkpoint, trigger)
+    each_batch(decoded_stream(raw), non_empty(step), checkpoint, trigger)
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,28 +245,30 @@ def append_keyed(df: DataFrame, path: str, keys: list[str], checkpoint: str,
 def threshold_alarm_stream(raw: DataFrame, rules: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> None:
     """Append threshold alarms to the alarms table as readings stream in."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.store_alarms(al.threshold_alarms(batch.dropDuplicates(["msg_id"]), rules), path)
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+        tables.store_alarms(al.threshold_alarms(readings, rules), path)
 
-    each_batch(decoded_stream(raw), write, checkpoint, trigger)
+    keyed_batches(raw, write, checkpoint, trigger)
 
 
 def alert_outbox_stream(raw: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> None:
     """Append proximity alerts to the outbox, each alert once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.store_outbox(al.proximity_alerts(batch.dropDuplicates(["msg_id"])), path)
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+        tables.store_outbox(al.proximity_alerts(readings), path)
 
-    each_batch(decoded_stream(raw), write, checkpoint, trigger)
+    keyed_batches(raw, write, checkpoint, trigger)
 
 
 def rejected_message_stream(raw: DataFrame, path: str, checkpoint: str,
                             trigger: dict | None = None) -> None:
     """Quarantine undecodable messages; the stream never stops for them."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tables.store_rejects(batch.dropDuplicates(["msg_id"]), path)
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        tables.store_rejects(parsed.filter(F.col("reason").isNotNull()), path)
 
-    each_batch(rejected_stream(raw), write, checkpoint, trigger)
+    keyed_batches(raw, write, checkpoint, trigger)
 
 
 def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
@@ -255,7 +280,7 @@ def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
     while it is written four times.
     """
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        parsed = rd.messages_once(batch).persist()
+        parsed = batch.persist()
         try:
             readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
             keyed.insert_new(rd.restamp(readings, clock), f"{folder}/readings", ["msg_id"])
@@ -266,7 +291,7 @@ def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
         finally:
             parsed.unpersist()
 
-    each_batch(unique_messages(raw), fan_out, checkpoint, trigger)
+    keyed_batches(raw, fan_out, checkpoint, trigger)
 
 
 LIVE_TABLES = {"readings": "readings", "alarms": "alarms", "outbox": "outbox",
@@ -390,7 +415,7 @@ def series_tail_state(raw: DataFrame, catalog: DataFrame, folder: str, checkpoin
         if not keyed.exists(spark, target):
             keyed.write_new_table(top, target)
 
-    each_batch(known, step, checkpoint, trigger)
+    each_batch(known, non_empty(step), checkpoint, trigger)
 
 
 def read_series_tail(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +466,7 @@ def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
             keep_from = F.timestamp_micros(F.unix_micros(horizon) - F.lit(window_s * 1_000_000))
             keyed.write_new_table(last.filter(F.col("last_broker_ts") >= keep_from), target)
 
-    each_batch(decoded, step, checkpoint, trigger)
+    each_batch(decoded, non_empty(step), checkpoint, trigger)
 
 
 def arrival_rate(raw: DataFrame, path: str, checkpoint: str, length_s: int = 1,
