@@ -425,7 +425,7 @@ def read_series_tail(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.read(spark, path, TAIL_SCHEMA)
 
 
-RETRY_STATE_SCHEMA = "payload_hash STRING, last_broker_ts TIMESTAMP"
+RETRY_STATE_SCHEMA = "payload_hash STRING, last_broker_ts TIMESTAMP, bucket BIGINT, batch_id BIGINT"
 
 
 def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
@@ -434,37 +434,42 @@ def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
 
     A message is dropped when the previous message with the same payload
     (by SHA-256) arrived at most ``window_s`` earlier; dropped messages still
-    count as the previous occurrence of the next one. State is the last
-    arrival time per payload seen in the last ``window_s`` of broker time,
-    versioned per batch like the series tail.
+    count as the previous occurrence of the next one.
+
+    State is append-only: each batch writes the last arrival time of each
+    payload it saw into partitions ``bucket`` (arrival time in windows of
+    ``window_s``) and ``batch_id``. A batch reads only the buckets that can
+    hold an occurrence within ``window_s`` of its first arrival, so the
+    lookup is pruned to about two buckets however long the stream runs, and
+    a replayed batch overwrites exactly its own partitions.
     """
     parsed = parsed_stream(raw, keep_payload_hash=True)
     decoded = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS, "payload_hash")
+    window_us = int(window_s) * 1_000_000
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["msg_id"])
         w = Window.partitionBy("payload_hash").orderBy("broker_ts", "msg_id")
         rows = rows.withColumn("prev_bt", F.lag("broker_ts").over(w))
-        prev = latest_version(spark, folder, below=batch_id)
-        if prev is not None:
-            state = keyed.read(spark, prev, RETRY_STATE_SCHEMA)
-            rows = rows.join(state, "payload_hash", "left").withColumn(
+        first_arrival = rows.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
+        if keyed.exists(spark, folder):
+            lowest = (first_arrival - window_us) // window_us
+            earlier = (keyed.read(spark, folder, RETRY_STATE_SCHEMA)
+                       .filter((F.col("bucket") >= F.lit(lowest))
+                               & (F.col("batch_id") < F.lit(batch_id)))
+                       .groupBy("payload_hash")
+                       .agg(F.max("last_broker_ts").alias("last_broker_ts")))
+            rows = rows.join(earlier, "payload_hash", "left").withColumn(
                 "prev_bt", F.coalesce("prev_bt", "last_broker_ts")).drop("last_broker_ts")
         gap = F.unix_micros("broker_ts") - F.unix_micros("prev_bt")
-        retry = F.col("prev_bt").isNotNull() & (gap <= F.lit(window_s * 1_000_000))
-        kept = rows.filter(~retry).select(*READING_COLUMNS)
-        keyed.insert_new(kept, out_path, ["msg_id"])
-        target = f"{folder}/v={batch_id}"
-        if not keyed.exists(spark, target):
-            last = batch.groupBy("payload_hash").agg(F.max("broker_ts").alias("last_broker_ts"))
-            if prev is not None:
-                last = (last.unionByName(keyed.read(spark, prev, RETRY_STATE_SCHEMA))
-                        .groupBy("payload_hash")
-                        .agg(F.max("last_broker_ts").alias("last_broker_ts")))
-            horizon = batch.agg(F.max("broker_ts")).scalar()
-            keep_from = F.timestamp_micros(F.unix_micros(horizon) - F.lit(window_s * 1_000_000))
-            keyed.write_new_table(last.filter(F.col("last_broker_ts") >= keep_from), target)
+        retry = F.col("prev_bt").isNotNull() & (gap <= F.lit(window_us))
+        keyed.insert_new(rows.filter(~retry).select(*READING_COLUMNS), out_path, ["msg_id"])
+        seen = (batch.groupBy("payload_hash").agg(F.max("broker_ts").alias("last_broker_ts"))
+                .withColumn("bucket", F.floor(F.unix_micros("last_broker_ts") / F.lit(window_us))
+                            .cast("bigint"))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        keyed.replace_partitions(seen, folder, ["bucket", "batch_id"])
 
     each_batch(decoded, non_empty(step), checkpoint, trigger)
 
