@@ -73,14 +73,13 @@ def insert_new(df: DataFrame, path: str, keys: list[str],
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite exactly the partitions that occur in ``df``; others stay."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a table at ``path``, replacing any previous contents."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -90,7 +89,8 @@ def _stage(spark: SparkSession, merged: DataFrame, path: str, partition_by: list
            batch_tag: str) -> DataFrame:
     staging = f"{path}.staging/{batch_tag}"
     if not exists(spark, staging):
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_by).parquet(staging))
     return read(spark, staging, merged.schema)
 
 
@@ -114,11 +114,8 @@ def staged_rewrite(spark: SparkSession, merged: DataFrame, path: str, partition_
     overwrite cannot express.
     """
     staged = _stage(spark, merged, path, partition_by, batch_tag)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def table_rows(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
