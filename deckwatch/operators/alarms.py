@@ -112,6 +112,26 @@ def recent_alarms(acked: DataFrame, sensor_type: str | None = None,
                          "sensor_type", "value", "severity", "message", "acknowledged")
 
 
+def newest_alarms(alarms: DataFrame, acks: DataFrame, sensor_type: str | None = None,
+                  severity: str | None = None, n: int = 10) -> DataFrame:
+    """The alarm feed computed from the alarms themselves: newest first, then acks.
+
+    The newest ``n`` alarms are picked before any acknowledgement is looked
+    at, so only their (at most ``n``) ids are broadcast to the acks instead
+    of joining every alarm with every acknowledgement.
+    """
+    rows = alarms
+    if sensor_type is not None:
+        rows = rows.filter(F.col("sensor_type") == sensor_type)
+    if severity is not None:
+        rows = rows.filter(F.col("severity") == severity)
+    top = rows.orderBy(F.col("broker_ts").desc(), F.col("alarm_id").desc()).limit(int(n))
+    # At most n ids, n being the feed size.
+    ids = F.broadcast(top.select("alarm_id"))
+    return recent_alarms(acknowledged_alarms(top, acks.join(ids, "alarm_id", "left_semi")),
+                         None, None, n)
+
+
 def _global_order(*cols):
     from pyspark.sql import Window
     return Window.orderBy(*cols)

@@ -207,7 +207,8 @@ def active_alarm_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_alarms(spark: SparkSession, tables_dir: str, sensor_type: str | None = None,
                   severity: str | None = None, n: int = 10) -> DataFrame:
     """Newest alarms, optionally filtered."""
-    return al.recent_alarms(_acked(spark, tables_dir), sensor_type, severity, n)
+    return al.newest_alarms(_alarms(spark, tables_dir), src.acks(spark, tables_dir),
+                            sensor_type, severity, n)
 
 
 def alarm_counts_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
