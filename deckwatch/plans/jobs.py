@@ -16,6 +16,7 @@ from deckwatch.operators import alarms as al
 from deckwatch.operators import history as hist
 from deckwatch.operators import readings as rd
 from deckwatch.operators import windows
+from deckwatch.operators.lookups import require_valid_lookups
 from deckwatch.session import materialize, run_folder, use_utc
 from deckwatch.sinks import keyed
 from deckwatch.sources import tables as src
@@ -131,8 +132,16 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.decode_readings(src.messages(spark, tables_dir))
 
 
+def checked_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Catalog and rules, after stopping the job if either fails validation."""
+    catalog, rules = src.catalog(spark, tables_dir), src.rules(spark, tables_dir)
+    require_valid_lookups(catalog, rules)
+    return catalog, rules
+
+
 def alarm_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store threshold alarms keyed by alarm_id; return the stored table."""
+    checked_lookups(spark, tables_dir)
     path = run_folder(spark, "alarm_table_write") + "/alarms"
     store_alarms(al.threshold_alarms(_readings(spark, tables_dir),
                                      src.rules(spark, tables_dir)), path)

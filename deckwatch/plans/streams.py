@@ -77,6 +77,7 @@ def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard consumer fanning each batch out to four tables; their tally."""
+    tables.checked_lookups(spark, tables_dir)
     raw, folder = _start(spark, tables_dir, "live_monitor_job")
     sj.live_monitor(raw, src.rules(spark, tables_dir), folder + "/tables",
                     folder + "/checkpoint")
@@ -93,6 +94,7 @@ def stream_monitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running latest value per catalog type, defaults for types not seen."""
+    tables.checked_lookups(spark, tables_dir)
     raw, folder = _start(spark, tables_dir, "stream_latest_values")
     catalog = src.catalog(spark, tables_dir)
     sj.latest_value_state(raw, catalog, folder + "/snapshot", folder + "/checkpoint")
@@ -101,6 +103,7 @@ def stream_latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_series_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-type buffer of the 20 newest readings after all input."""
+    tables.checked_lookups(spark, tables_dir)
     raw, folder = _start(spark, tables_dir, "stream_series_tail")
     sj.series_tail_state(raw, src.catalog(spark, tables_dir), folder + "/state",
                          folder + "/checkpoint")
@@ -124,6 +127,7 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarms table fed by the stream after all input."""
+    tables.checked_lookups(spark, tables_dir)
     raw, folder = _start(spark, tables_dir, "stream_threshold_alarms")
     sj.threshold_alarm_stream(raw, src.rules(spark, tables_dir), folder + "/alarms",
                               folder + "/checkpoint")
@@ -151,6 +155,7 @@ MERGED_SCHEMA = ("event_id BIGINT, ts TIMESTAMP, sensor_id STRING, sensor_type S
 
 def stream_override_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and applied overrides merged on the stream."""
+    tables.checked_lookups(spark, tables_dir)
     raw, folder = _start(spark, tables_dir, "stream_override_merge")
     ov = override_stream(spark, src.table_path(tables_dir, "manual_overrides"))
     sj.override_merge(raw, ov, src.catalog(spark, tables_dir), folder + "/merged",
