@@ -53,16 +53,19 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
 
 
 def non_empty(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``fn`` on a kept-in-memory batch, skipping batches without rows.
-
-    A batch is read several times by the steps below; keeping it in memory
-    avoids recomputing its source for each read. Empty batches (the ones a
-    watermark triggers to clean up state) write nothing.
+    """Run ``fn`` on a fully computed, kept-in-memory batch; skip empty batches.
+
+    The batch is counted first, which runs every partition, so the stateful
+    operators of the stream commit their state for this batch even when
+    ``fn`` later needs nothing from it (a replayed batch whose output was
+    already staged). Keeping it in memory also spares recomputing the batch
+    for each of ``fn``'s reads. Empty batches (the ones a watermark triggers
+    to clean up state) write nothing.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         try:
-            if not kept.isEmpty():
+            if kept.count() > 0:
                 fn(kept, batch_id)
         finally:
             kept.unpersist()
@@ -141,7 +144,8 @@ def minute_aggregates(raw: DataFrame, history_path: str, checkpoint: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tables.upsert_history(batch, history_path, f"batch-{batch_id}")
 
-    each_batch(_minute_aggs(decoded_stream(raw)), upsert, checkpoint, trigger, mode="update")
+    each_batch(_minute_aggs(decoded_stream(raw)), non_empty(upsert), checkpoint, trigger,
+               mode="update")
 
 
 # -- bounded lateness -------------------------------------------------------

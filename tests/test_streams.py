@@ -100,7 +100,13 @@ def test_minute_aggregates_resume_equals_upsert(spark, scratch, topic):
         os.symlink(f"{topic['messages']}/{name}", f"{half}/{name}")
     sj.minute_aggregates(message_stream(spark, half, 1), history, f + "/ck")
     before = as_set(jobs.read_history(spark, history), HCOLS)
-    # A third start with nothing new changes nothing.
+    # As after a crash between writing a batch and committing it: the last
+    # batch's commit marker is gone, so the restart replays that batch.
+    commits = [int(n) for n in os.listdir(f + "/ck/commits") if n.isdigit()]
+    last = max(commits)
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{f}/ck/commits/{name}"):
+            os.remove(f"{f}/ck/commits/{name}")
     sj.minute_aggregates(message_stream(spark, half, 1), history, f + "/ck")
     after = as_set(jobs.read_history(spark, history), HCOLS)
     readings = batch.decode_readings(spark, topic["tables"])
