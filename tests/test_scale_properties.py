@@ -105,3 +105,30 @@ def test_min_avg_max_law(spark, skewed):
         (F.col("min_value") > F.col("avg_value") + 1e-9)
         | (F.col("avg_value") > F.col("max_value") + 1e-9))
     assert bad.count() == 0
+
+
+def test_busy_device_gets_shorter_chunks(spark, skewed):
+    df, pdf = skewed
+    rows = df.filter(F.col("ts").isNotNull())
+    chunked = series.with_device_chunks(rows, chunk_s=3600, target_rows=50)
+    biggest = chunked.groupBy("sensor_id", "chunk").count().agg(F.max("count")).first()[0]
+    assert biggest <= 4 * 50
+    cat = spark.createDataFrame([("distance", "cm", "d", 0.0, 500.0, 100.0)], CATALOG_SCHEMA)
+    exp = model.step_violations(pdf, model.pd.DataFrame(
+        [{"sensor_type": "distance", "min_value": 0.0, "max_value": 500.0}]))
+    got = {r.msg_id: (r.prev_msg_id, r.prev_value)
+           for r in series.step_violations(df, cat, chunk_s=3600, target_rows=50).collect()}
+    assert got == exp
+
+
+def test_episodes_exact_with_short_chunks(spark, skewed):
+    df, pdf = skewed
+    rules = spark.createDataFrame([("distance", -1, 20.0, 0.0, "w", "c")],
+                                  "sensor_type STRING, direction INT, warning DOUBLE, "
+                                  "critical DOUBLE, warning_message STRING, "
+                                  "critical_message STRING")
+    exp = model.episodes(pdf, rules.toPandas())
+    got = {(r.sensor_id, r.start_msg_id): r.readings
+           for r in series.alarm_episodes(df, rules, chunk_s=3600, target_rows=50).collect()}
+    assert got == {k: v["readings"] for k, v in exp.items()}
+    assert len(exp) > 10
