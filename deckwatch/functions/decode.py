@@ -18,7 +18,7 @@ The JSON is parsed once with ``from_json`` where every known key is read as a
 VARIANT. A variant keeps the value's own JSON type, so the type rules above
 are checked exactly (a typed schema would quietly turn ``"12"`` or ``12`` into
 whatever the column wants) while the ``NaN`` token still parses. Everything
-runs as built-in expressions inside whole-stage code generation.
+runs as built-in expressions in the JVM; no Python touches a row.
 """
 
 from __future__ import annotations
