@@ -183,8 +183,9 @@ def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
     marks_path = f"{folder}/marks"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # The stream already holds one row per msg_id.
         spark = batch.sparkSession
-        readings = batch.dropDuplicates(["msg_id"])
+        readings = batch
         marks = keyed.table_rows(spark, marks_path, ["batch_id", "max_ts"], MARKS_SCHEMA)
         prior = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).scalar()
         marked = series.with_watermark(readings, delay_s, prior_max_ts=prior)
@@ -406,7 +407,7 @@ def series_tail_state(raw: DataFrame, catalog: DataFrame, folder: str, checkpoin
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.filter(F.col("ts").isNotNull()).dropDuplicates(["msg_id"]).select(*cols)
+        rows = batch.filter(F.col("ts").isNotNull()).select(*cols)
         prev = latest_version(spark, folder, below=batch_id)
         if prev is not None:
             rows = rows.unionByName(keyed.read(spark, prev, TAIL_SCHEMA).select(*cols))
@@ -452,11 +453,11 @@ def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
     window_us = int(window_s) * 1_000_000
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # The stream already holds one row per msg_id.
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["msg_id"])
         w = Window.partitionBy("payload_hash").orderBy("broker_ts", "msg_id")
-        rows = rows.withColumn("prev_bt", F.lag("broker_ts").over(w))
-        first_arrival = rows.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
+        rows = batch.withColumn("prev_bt", F.lag("broker_ts").over(w))
+        first_arrival = batch.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
         if keyed.exists(spark, folder):
             lowest = (first_arrival - window_us) // window_us
             earlier = (keyed.read(spark, folder, RETRY_STATE_SCHEMA)
