@@ -117,8 +117,12 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     return groups.filter(F.col("landed_rows") > 1).drop("payload_hash")
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Readings serialised back to the wire JSON, null fields omitted."""
+def encode_readings(readings: DataFrame, pretty: bool = False) -> DataFrame:
+    """Readings serialised back to the wire JSON, null fields omitted.
+
+    Compact by default (one message per line on the topic); ``pretty``
+    indents it for display.
+    """
     metadata = F.struct(F.col("unit").alias("unit"), F.col("description").alias("description"))
     location = F.struct(F.col("parking_lot").alias("parking_lot"),
                         F.col("floor").alias("floor"), F.col("section").alias("section"))
@@ -131,9 +135,10 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         .alias("metadata"),
         F.when(F.col("parking_lot").isNotNull() | F.col("floor").isNotNull()
                | F.col("section").isNotNull(), location).alias("location"))
+    options = {"pretty": "true"} if pretty else {}
     # to_json quotes non-finite doubles; the wire format carries them as bare tokens.
-    text = F.regexp_replace(F.to_json(body), r'"value":"(NaN|Infinity|-Infinity)"',
-                            r'"value":$1')
+    text = F.regexp_replace(F.to_json(body, options),
+                            r'"value"(\s*):(\s*)"(NaN|Infinity|-Infinity)"', r'"value"$1:$2$3')
     return readings.select("msg_id", text.alias("json"))
 
 
