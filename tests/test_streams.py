@@ -253,3 +253,19 @@ def test_stream_dedup_matches_batch_within_window(spark, scratch, topic):
             exp.add(r.msg_id)
         last[key] = r.broker_ts
     assert kept == exp
+
+
+def test_reports_from_the_readings_table_match(spark, scratch, topic):
+    f = fresh(scratch)
+    d = topic["tables"]
+    jobs.replace_readings(batch.decode_readings(spark, d), f + "/readings")
+    stored = jobs.read_readings(spark, f + "/readings")
+    assert as_set(windows.minute_window_stats(stored), HCOLS) == \
+        as_set(batch.minute_window_stats(spark, d), HCOLS)
+    one_day = stored.where("event_date = '2026-03-02'")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    # Writing the same readings again leaves the table as it was.
+    before = stored.count()
+    jobs.replace_readings(batch.decode_readings(spark, d), f + "/readings")
+    assert jobs.read_readings(spark, f + "/readings").count() == before
