@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 # Accepted number text after trimming.
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space, ASCII or Unicode separators.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing white space: ASCII spaces and controls, the information
+# separators 0x1C-0x1F, NEL and every Unicode space, line and paragraph separator.
+_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
+_EDGE_SPACE = rf"^{_SPACE}+|{_SPACE}+$"
 
 
 def parse_number(text: Column) -> Column:

@@ -79,3 +79,22 @@ def test_decode_agrees_with_model(spark, batch):
             assert math.isnan(got.value)
         else:
             assert got.value == v, (p, got.value, v)
+
+
+pieces = st.sampled_from(["0", "1", "7", "12", ".", "-", "+", "e", "E", "5", " ", "\t", "\xa0",
+                          "　", "\x1c", "\x85", ",", "NaN", "١", "x", " "])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(pieces, max_size=7).map("".join), min_size=30, max_size=80))
+def test_number_parsing_agrees_with_model(spark, texts):
+    from pyspark.sql import functions as F
+    from deckwatch.functions.numbers import parse_number
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_number(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        exp = model.parse_number(t)
+        if exp is None:
+            assert got[i] is None, repr(t)
+        else:
+            assert got[i] == exp and math.copysign(1, got[i]) == math.copysign(1, exp), repr(t)
