@@ -10,9 +10,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from deckwatch.llm.html import extract_main_text
+from deckwatch.llm.licenses import license_notices
 from deckwatch.llm.lines import drop_repeated_lines
 from deckwatch.llm.mixing import mix_sources
+from deckwatch.llm.neighbours import nearest_neighbours
 from deckwatch.llm.packing import pack_documents
+from deckwatch.llm.quality import quality_verdicts
+from deckwatch.llm.repeats import remove_repeats
 from deckwatch.llm.similar import similar_documents
 from deckwatch.llm.toxicity import Model, score_toxicity, train_toxicity
 
@@ -76,3 +81,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share at least 80% of their 5-word shingles."""
     return similar_documents(table(spark, tables_dir, "documents"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return license_notices(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality_verdicts(
+        table(spark, tables_dir, "documents"),
+        measures=("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every 50th vector."""
+    embeddings = table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes each document loses to 400-byte repeats, and the digest of what stays."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -15,6 +15,7 @@ still apart. So no link between components is missed.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -27,6 +28,8 @@ from deckwatch.llm.blocks import (SPACES, RangeHashes, byte_texts, durable, fold
 from deckwatch.llm.components import components
 
 GROUPS = 64
+# Candidate pairs are compared once more on this many groups before their texts are read.
+FINE_GROUPS = 1024
 MEETING_HASHES = 4
 FANOUT = 16
 # N-grams in more than this share of documents count as frequent.
@@ -72,8 +75,9 @@ def sketches(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Recor
     """
     for batch in batches:
         sets = list(shingle_sets(byte_texts(batch, "text"), words))
-        counts = [np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32)
-                  for s in sets]
+        fine = [np.bincount(s % np.uint64(FINE_GROUPS), minlength=FINE_GROUPS).astype(np.int32)
+                for s in sets]
+        counts = [f.reshape(-1, GROUPS).sum(axis=0, dtype=np.int32) for f in fine]
         digests = np.array([(s.sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1))))
                             for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
         grams, found = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]),
@@ -90,13 +94,15 @@ def sketches(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             [column(batch.column(0)), column(pa.array([len(s) for s in sets], pa.int64())),
              column(pa.array(digests[:, 0].copy())), column(pa.array(digests[:, 1].copy())),
              column(smallest), column(binary(counts)),
+             column(pa.array([zlib.compress(f.tobytes(), 1) for f in fine], pa.binary())),
              pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(grams[common].view(np.int64))]),
              pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(found[common].astype(np.int64))])],
-            names=["doc", "n", "digest1", "digest2", "smallest", "counts", "gram", "found"])
+            names=["doc", "n", "digest1", "digest2", "smallest", "counts", "fine",
+                   "gram", "found"])
 
 
 SKETCH = ("doc long, n long, digest1 long, digest2 long, smallest array<long>, counts binary, "
-          "gram long, found long")
+          "fine binary, gram long, found long")
 
 
 def meeting_grams(batches: Iterable[pa.RecordBatch], words: int, similarity: float,
@@ -212,11 +218,22 @@ def tree_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator
         yield search(held)
 
 
+def close_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """The pairs whose fine group counts allow similar sets."""
+    for batch in batches:
+        sides = [[np.frombuffer(zlib.decompress(f), np.int32) for f in
+                  batch.column(batch.schema.get_field_index(side)).to_pylist()]
+                 for side in ("value_a", "value_b")]
+        near = [np.minimum(a, b).sum() >= least_overlap(a.sum(), b.sum(), similarity)
+                for a, b in zip(*sides)]
+        yield batch.filter(pa.array(near, pa.bool_())).select(["a", "b"])
+
+
 def similar_pairs(batches: Iterable[pa.RecordBatch], words: int,
                   similarity: float) -> Iterator[pa.RecordBatch]:
     """The pairs whose texts really have similar sets."""
     for batch in batches:
-        sides = [shingle_sets(byte_texts(batch, side), words) for side in ("text_a", "text_b")]
+        sides = [shingle_sets(byte_texts(batch, side), words) for side in ("value_a", "value_b")]
         linked = []
         for one, other in zip(*sides):
             shared = len(np.intersect1d(one, other, assume_unique=True))
@@ -230,14 +247,24 @@ def hinted(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if few else ids
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    pairs = durable(pairs.distinct())
+def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Attach each document's value (a column beside ``doc``) to both sides of the pairs."""
+    value = next(c for c in values.columns if c != "doc")
     ids = hinted(durable(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()))
-    needed = texts.join(ids, "doc")
-    sides = [needed.select(F.col("doc").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(partial(similar_pairs, words=words, similarity=similarity),
-                             "a long, b long")
+    needed = values.join(ids, "doc")
+    for side in "ab":
+        pairs = pairs.join(needed.select(F.col("doc").alias(side),
+                                         F.col(value).alias(f"value_{side}")), side)
+    return pairs.select("a", "b", "value_a", "value_b")
+
+
+def verified(pairs: DataFrame, fine: DataFrame, texts: DataFrame, words: int,
+             similarity: float) -> DataFrame:
+    """The pairs with similar sets, sifted by fine counts before the texts are compared."""
+    near = with_values(durable(pairs.distinct()), fine).mapInArrow(
+        partial(close_pairs, similarity=similarity), "a long, b long")
+    return with_values(durable(near), texts).mapInArrow(
+        partial(similar_pairs, words=words, similarity=similarity), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
@@ -266,16 +293,17 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     # Equal sets: only the smallest id of each goes on.
     equal = ["n", "digest1", "digest2"]
     sets = rows.where("n > 0").groupBy(*equal).agg(
-        F.min_by(F.struct("doc", "smallest", "counts"), "doc").alias("first"))
+        F.min_by(F.struct("doc", "smallest", "counts", "fine"), "doc").alias("first"))
     unique = durable(sets.select("n", "first.*"))
     copies = rows.where("n > 0").join(sets.select(*equal, F.col("first.doc").alias("b")), equal) \
         .select(F.col("doc").alias("a"), "b").where("a <> b")
 
+    fine = unique.select("doc", "fine")
     meeting = unique.select(F.explode("smallest").alias("gram"), "doc", "n", "counts")
     order = ["gram", F.xxhash64("gram", "doc")]
     close = (meeting.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(partial(neighbour_pairs, similarity=similarity), "a long, b long"))
-    known = components(copies.union(verified(close, texts, words, similarity)))
+    known = components(copies.union(verified(close, fine, texts, words, similarity)))
 
     # Documents that share an n-gram but not yet a component.
     labels = hinted(durable(known.join(copies.select(F.col("a").alias("node"), F.lit(True)
@@ -294,7 +322,7 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     distant = (points.repartition("gram").sortWithinPartitions("gram", "n")
                .mapInArrow(partial(tree_pairs, similarity=similarity), "a long, b long"))
     merged = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        verified(distant, texts, words, similarity))
+        verified(distant, fine, texts, words, similarity))
     final = components(merged)
     component = F.coalesce("component", "doc")
     return rows.join(final, F.col("doc") == F.col("node"), "left").select(
