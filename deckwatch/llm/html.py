@@ -254,7 +254,7 @@ def training_page(rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def trained_labeller(pages: int = 1200, epochs: int = 6, seed: int = 0) -> Labeller:
+def trained_labeller(pages: int = 500, epochs: int = 6, seed: int = 0) -> Labeller:
     """Fit a labeller on generated pages by Adam; the same arguments give the same one."""
     rng = np.random.default_rng(seed)
     known = [training_page(rng) for _ in range(pages)]
