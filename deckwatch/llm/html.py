@@ -110,7 +110,7 @@ def block_vector(block: Block) -> np.ndarray:
     hashed = np.bincount([crc32(w.encode()) % WORD_SIZE for w in words], minlength=WORD_SIZE)
     stops = sum(map(block.text.count, ".!?"))
     return np.concatenate([path_vector(block.path), hashed / len(words),
-                           [np.log1p(len(words)) / 4, block.linked, stops / len(words), 1.0]])
+                           [np.log1p(len(words)) / 4, block.linked, min(1.0, stops / len(words)), 1.0]])
 
 
 INPUTS = PATH_SIZE + WORD_SIZE + 4
@@ -254,7 +254,7 @@ def training_page(rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def trained_labeller(pages: int = 500, epochs: int = 6, seed: int = 0) -> Labeller:
+def trained_labeller(pages: int = 800, epochs: int = 6, seed: int = 0) -> Labeller:
     """Fit a labeller on generated pages by Adam; the same arguments give the same one."""
     rng = np.random.default_rng(seed)
     known = [training_page(rng) for _ in range(pages)]
