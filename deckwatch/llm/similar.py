@@ -30,7 +30,9 @@ from deckwatch.llm.components import components
 GROUPS = 64
 # Candidate pairs are compared once more on this many groups before their texts are read.
 FINE_GROUPS = 1024
-MEETING_HASHES = 4
+MEETING_HASHES = 12
+# Neighbours on each side that a document is paired with there.
+REACH = 3
 FANOUT = 16
 # N-grams in more than this share of documents count as frequent.
 FREQUENT = 1 / 2000
@@ -84,10 +86,9 @@ def sketches(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Recor
                                  return_counts=True)
         common = found >= max(2, len(sets) // 2500)
         n, extra = len(sets), int(common.sum())
-        nothing = pa.nulls(extra, pa.int64())
 
-        def column(values: pa.Array, rest: pa.Array | None = None) -> pa.Array:
-            return pa.concat_arrays([values, pa.nulls(extra, values.type) if rest is None else rest])
+        def column(values: pa.Array) -> pa.Array:
+            return pa.concat_arrays([values, pa.nulls(extra, values.type)])
 
         smallest = pa.array([s[:MEETING_HASHES].view(np.int64) for s in sets], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
@@ -184,10 +185,27 @@ def neighbour_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Ite
     """Candidate pairs of documents that follow each other at a shared n-gram."""
     for batch in batches:
         gram, doc, n, counts = point_columns(batch, ("gram", "doc", "n"))
-        near = (gram[1:] == gram[:-1]) & (
-            np.minimum(counts[1:], counts[:-1]).sum(axis=1)
-            >= least_overlap(n[1:], n[:-1], similarity))
-        yield pair_rows(doc[1:][near], doc[:-1][near])
+        found = []
+        for gap in range(1, REACH + 1):
+            near = (gram[gap:] == gram[:-gap]) & (
+                np.minimum(counts[gap:], counts[:-gap]).sum(axis=1)
+                >= least_overlap(n[gap:], n[:-gap], similarity))
+            found.append((doc[gap:][near], doc[:-gap][near]))
+        yield pair_rows(*map(np.concatenate, zip(*found)))
+
+
+def finely_close(fine: np.ndarray, q: np.ndarray, p: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of a group the fine counts leave, too."""
+    used, place = np.unique(np.concatenate([q, p]), return_inverse=True)
+    counts = np.array([np.frombuffer(zlib.decompress(f), np.int32) for f in fine[used]])
+    sizes = counts.sum(axis=1) if len(used) else used
+    near = np.zeros(len(q), bool)
+    for start in range(0, len(q), 4096):
+        part = slice(start, start + 4096)
+        one, other = place[:len(q)][part], place[len(q):][part]
+        near[part] = (np.minimum(counts[one], counts[other]).sum(axis=1)
+                      >= least_overlap(sizes[one], sizes[other], similarity))
+    return near
 
 
 def tree_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -195,12 +213,14 @@ def tree_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator
     held: list[list[np.ndarray]] = []
 
     def search(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        gram, doc, n, component, counts = (np.concatenate(c) for c in zip(*parts))
+        gram, doc, n, component, fine, counts = (np.concatenate(c) for c in zip(*parts))
         cuts = [*np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)]
         a, b = [], []
         for start, end in zip(cuts, cuts[1:]):
             group = slice(start, end)
             q, p = CountTree(counts[group], n[group]).pairs(similarity, component[group])
+            near = finely_close(fine[group], q, p, similarity)
+            q, p = q[near], p[near]
             a.append(doc[group][q])
             b.append(doc[group][p])
         return pair_rows(np.concatenate(a), np.concatenate(b))
@@ -208,7 +228,7 @@ def tree_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator
     for batch in batches:
         if not batch.num_rows:
             continue
-        arrays = point_columns(batch, ("gram", "doc", "n", "component"))
+        arrays = point_columns(batch, ("gram", "doc", "n", "component", "fine"))
         last = int(np.searchsorted(arrays[0], arrays[0][-1]))  # the last n-gram may go on
         if last:
             yield search([*held, [a[:last] for a in arrays]])
@@ -299,8 +319,12 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
         .select(F.col("doc").alias("a"), "b").where("a <> b")
 
     fine = unique.select("doc", "fine")
-    meeting = unique.select(F.explode("smallest").alias("gram"), "doc", "n", "counts")
-    order = ["gram", F.xxhash64("gram", "doc")]
+    # Beside a shared hash, similar documents mostly share the next one, which sorts them
+    # together among all that meet there.
+    meeting = unique.select(F.posexplode("smallest").alias("i", "gram"), "smallest", "doc", "n",
+                            "counts").select(
+        "gram", F.get("smallest", F.col("i") + 1).alias("next"), "doc", "n", "counts")
+    order = ["gram", "next", F.xxhash64("gram", "doc")]
     close = (meeting.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(partial(neighbour_pairs, similarity=similarity), "a long, b long"))
     known = components(copies.union(verified(close, fine, texts, words, similarity)))
@@ -314,11 +338,15 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
     labelled = (grams.join(labels, F.col("doc") == F.col("node"), "left").where("copy is null")
                 .select(F.explode("grams").alias("gram"), "doc",
                         F.coalesce("component", "doc").alias("component")))
-    apart = labelled.groupBy("gram").agg(F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low <> high")
-    apart = hinted(durable(apart.select("gram")))
-    points = (labelled.join(apart, "gram").join(unique.select("doc", "n", "counts"), "doc")
-              .select("gram", "doc", "n", "component", "counts"))
+    members = labelled.groupBy("gram").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.sum(F.shiftrightunsigned(F.xxhash64("doc"), 40)).alias("who1"),
+        F.sum(F.xxhash64("doc").bitwiseAND(F.lit(0xFFFFFF))).alias("who2")).where("low <> high")
+    # N-grams with the same documents need only one search.
+    apart = hinted(durable(members.groupBy(*members.columns[1:])
+                           .agg(F.min("gram").alias("gram")).select("gram")))
+    points = (labelled.join(apart, "gram").join(unique.select("doc", "n", "counts", "fine"), "doc")
+              .select("gram", "doc", "n", "component", "counts", "fine"))
     distant = (points.repartition("gram").sortWithinPartitions("gram", "n")
                .mapInArrow(partial(tree_pairs, similarity=similarity), "a long, b long"))
     merged = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
