@@ -25,7 +25,6 @@ GRAM = 128
 SHALLOW = 32
 # Suffixes sorted together; a larger group is sorted by parts that can't match.
 SORTED_TOGETHER = 1 << 20
-BROADCAST_SPANS = 250_000
 VALUES = byte_values()
 
 
@@ -245,8 +244,6 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
               .select("first.row", F.struct("gram", "first.start", "first.last", "first.anchor",
                                             (F.col("n") == 1).alias("single")).alias("span"))
               .groupBy("row").agg(F.collect_list("span").alias("spans")))
-    if kinds.limit(BROADCAST_SPANS + 1).count() <= BROADCAST_SPANS:
-        wanted = F.broadcast(wanted)
     pieces = texts.join(wanted, "row").mapInArrow(
         partial(cut_spans, length=length),
         "row long, gram long, start long, anchor long, single boolean, bytes binary")
