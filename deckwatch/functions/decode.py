@@ -11,7 +11,8 @@ Absent or null keys decode to null; unknown keys are ignored. Everything else
 is rejected with a reason, checked in this order:
 
     empty       the payload is null or has zero bytes
-    malformed   not one complete JSON object (truncated, broken, an array...)
+    malformed   not one complete JSON object (truncated, broken, an array, text
+                after the object, an infinite value...)
     bad_type    an object, but a known key holds a value of the wrong type
 
 The JSON is parsed once with ``from_json`` where every known key is read as a
@@ -41,8 +42,8 @@ JSON_SPACE = " \t\n\r"
 # Variant type names that count as JSON numbers.
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
-_PARSE_SCHEMA = ", ".join(
-    [f"{k} VARIANT" for k in (*STRING_KEYS, NUMBER_KEY, *OBJECT_KEYS)] + ["_broken STRING"])
+_PARSE_FIELDS = ", ".join(
+    [f"{k} VARIANT" for k in (*STRING_KEYS, NUMBER_KEY, *OBJECT_KEYS)])
 
 # Columns of a decoded reading, in output order.
 READING_COLUMNS = ["msg_id", "broker_ts", "ts", "sensor_id", "sensor_type", "value",
@@ -80,7 +81,9 @@ def _reason(payload: Column, text: Column, j: Column) -> Column:
                 & _object_of_strings_ok(j["metadata"]) & _object_of_strings_ok(j["location"]))
     raw = payload.cast("string")
     body = F.btrim(text, F.lit(JSON_SPACE))
-    one_object = (F.is_valid_utf8(raw) & j.isNotNull() & j["_broken"].isNull()
+    number = F.abs(F.try_variant_get(j[NUMBER_KEY], "$", "double"))
+    infinite = _vtype(j[NUMBER_KEY]).isin("FLOAT", "DOUBLE") & (number == float("inf"))
+    one_object = (F.is_valid_utf8(raw) & j.isNotNull() & ~F.coalesce(infinite, F.lit(False))
                   & body.startswith("{") & body.endswith("}"))
     return (F.when(payload.isNull() | (F.octet_length(payload) == 0), F.lit("empty"))
             .when(~one_object, F.lit("malformed"))
@@ -93,10 +96,18 @@ def _event_time(text: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """Parse a payload once: struct of its UTF-8 ``text`` and variant fields ``j``."""
+    """Parse a payload once: struct of its UTF-8 ``text`` and variant fields ``j``.
+
+    The text is read as the only element of an array, since the parser would
+    ignore anything after a lone object. ``j`` is null unless there is exactly
+    one element.
+    """
     text = payload_text(payload)
-    j = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_broken"})
-    return F.struct(text.alias("text"), j.alias("j"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                         f"array<struct<{_PARSE_FIELDS.replace(' VARIANT', ': VARIANT')}>>",
+                         {"allowSingleQuotes": "false"})
+    only = F.transform(F.filter(F.array(parsed), lambda a: F.size(a) == 1), lambda a: F.get(a, 0))
+    return F.struct(text.alias("text"), F.get(only, 0).alias("j"))
 
 
 def reject_reason(payload: Column, p: Column) -> Column:

@@ -57,3 +57,8 @@ def time_label(ts: Column) -> Column:
 def proximity_message(value: Column, lot: Column, floor: Column, section: Column) -> Column:
     return F.concat(F.lit(PROXIMITY_PREFIX), format_two_decimals(value),
                     F.lit("cm at "), location_label(lot, floor, section))
+
+
+def bounded_average(average: Column, least: Column, most: Column) -> Column:
+    """An average kept between minimum and maximum, which rounding may push it past."""
+    return F.least(F.greatest(average, least), most)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwatch.functions.labels import clean_value
+from deckwatch.functions.labels import bounded_average, clean_value
 
 # Window length of the stored aggregates, in seconds.
 MINUTE = 60
@@ -31,7 +31,8 @@ def window_end(start: Column, length_s: int) -> Column:
 
 def _value_aggs() -> list[Column]:
     v = clean_value(F.col("value"))
-    return [F.avg(v).alias("avg_value"), F.min(v).alias("min_value"), F.max(v).alias("max_value")]
+    return [bounded_average(F.avg(v), F.min(v), F.max(v)).alias("avg_value"),
+            F.min(v).alias("min_value"), F.max(v).alias("max_value")]
 
 
 def window_stats(readings: DataFrame, length_s: int = MINUTE, keys: tuple[str, ...] = (),

@@ -7,6 +7,7 @@ session's storage root and return the table as it is after the job.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,7 +172,7 @@ def aggregate_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly computed minute aggregates into the keyed history."""
     path = run_folder(spark, "aggregate_history_upsert") + "/history"
     create_history(src.history(spark, tables_dir), path)
-    upsert_history(windows.minute_window_stats(_readings(spark, tables_dir)), path, "batch-0")
+    upsert_history(windows.minute_window_stats(_readings(spark, tables_dir)), path, f"run-{uuid.uuid4().hex}")
     return read_history(spark, path)
 
 
@@ -182,5 +183,5 @@ def aggregate_history_backfill(spark: SparkSession, tables_dir: str,
     path = run_folder(spark, "aggregate_history_backfill") + "/history"
     create_history(src.history(spark, tables_dir), path)
     backfill_history(windows.minute_window_stats(_readings(spark, tables_dir)), path, start,
-                     end, "backfill-0")
+                     end, f"run-{uuid.uuid4().hex}")
     return read_history(spark, path)

@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """True when the write of the folder at ``path`` was committed."""
+    fs, p = fs_path(spark, path + "/_SUCCESS")
+    return fs.exists(p)
+
+
 def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table; ``schema`` (DDL text or StructType) avoids inference."""
     reader = spark.read
@@ -88,7 +94,7 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def _stage(spark: SparkSession, merged: DataFrame, path: str, partition_by: list[str],
            batch_tag: str) -> DataFrame:
     staging = f"{path}.staging/{batch_tag}"
-    if not exists(spark, staging):
+    if not complete(spark, staging):
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*partition_by).parquet(staging))
     return read(spark, staging, merged.schema)
@@ -101,7 +107,8 @@ def staged_replace(spark: SparkSession, merged: DataFrame, path: str, partition_
     ``merged`` is usually computed from the table itself, so it is written to
     a staging folder first and only a complete staged copy is swapped in.
     Replaying the same ``batch_tag`` after a crash reuses the staged copy
-    instead of recomputing it from a half-replaced table.
+    instead of recomputing it from a half-replaced table. A tag must belong to
+    one batch of one job for good; a copy cut off while staging is written anew.
     """
     replace_partitions(_stage(spark, merged, path, partition_by, batch_tag), path, partition_by)
 

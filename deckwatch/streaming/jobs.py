@@ -4,9 +4,8 @@ Every job checkpoints to its own folder and writes through keyed tables, so
 stopping and restarting it, or replaying a micro-batch after a crash, neither
 loses nor double-counts messages. Jobs whose outputs are all keyed by msg_id
 parse and de-duplicate each batch on its own and let the keyed tables absorb
-copies landed in later batches. Jobs that aggregate drop landed copies (same
-msg_id, same broker_ts) with ``dropDuplicatesWithinWatermark`` on arrival
-time, which keeps that state bounded.
+copies landed in later batches. Jobs that aggregate drop landed copies by the
+ids seen so far; no message is dropped for arriving behind others.
 
 Jobs are started with ``availableNow`` by default (process what has landed,
 then stop), which is how they are scheduled offline and tested; pass another
@@ -15,6 +14,7 @@ trigger to run them continuously.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,8 +30,6 @@ from deckwatch.operators.windows import MINUTE, window_start
 from deckwatch.plans import jobs as tables
 from deckwatch.sinks import keyed
 
-# How long landed copies of one message can be apart in arrival time.
-COPY_WINDOW = "10 minutes"
 # Arrival window within which an identical payload counts as a producer retry.
 RETRY_WINDOW_S = 600
 
@@ -91,11 +89,11 @@ def parsed_stream(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
 
     The parse runs where the source partitions are read and only parsed
     columns reach the de-duplication's shuffle; filters on ``reason`` stay
-    above the de-duplication, so each payload is parsed once.
+    above the de-duplication, so each payload is parsed once. Every id seen is
+    kept as state, because a partition read slowly may deliver new messages
+    any time after the others.
     """
-    marked = raw.withWatermark("broker_ts", COPY_WINDOW)
-    return (rd.parse_messages(marked, keep_payload_hash)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+    return rd.parse_messages(raw, keep_payload_hash).dropDuplicates(["msg_id"])
 
 
 def decoded_stream(raw: DataFrame) -> DataFrame:
@@ -109,14 +107,20 @@ def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one batch of one stream for good: batch numbers restart with a new checkpoint."""
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{query}-{batch_id}"
+
+
 # -- minute aggregates ------------------------------------------------------
 
 def _minute_aggs(readings: DataFrame) -> DataFrame:
     v = labels.clean_value(F.col("value"))
     grouped = (readings.filter(F.col("ts").isNotNull())
                .groupBy(F.window("ts", "1 minute").alias("w"), "sensor_type")
-               .agg(F.avg(v).alias("avg_value"), F.min(v).alias("min_value"),
-                    F.max(v).alias("max_value")))
+               .agg(labels.bounded_average(F.avg(v), F.min(v), F.max(v)).alias("avg_value"),
+                    F.min(v).alias("min_value"), F.max(v).alias("max_value")))
     return grouped.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "sensor_type", "avg_value",
                           "min_value", "max_value")
@@ -142,7 +146,8 @@ def minute_aggregates(raw: DataFrame, history_path: str, checkpoint: str,
     which is idempotent per batch id.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_history(batch, history_path, f"batch-{batch_id}")
+        tables.upsert_history(batch, history_path,
+                              batch_tag(batch.sparkSession, checkpoint, batch_id))
 
     each_batch(_minute_aggs(decoded_stream(raw)), non_empty(upsert), checkpoint, trigger,
                mode="update")
@@ -213,7 +218,8 @@ def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
                        F.max("max_value").alias("max_value")))
         keyed.staged_replace(spark, merged.select(*[c.split()[0] for c in
                                                     WINDOW_STATE_SCHEMA.split(", ")]),
-                             state_path, ["window_date"], f"batch-{batch_id}")
+                             state_path, ["window_date"],
+                             batch_tag(batch.sparkSession, checkpoint, batch_id))
         batch_max = readings.agg(F.max("ts")).scalar()
         keyed.insert_new(
             spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -417,7 +423,7 @@ def series_tail_state(raw: DataFrame, catalog: DataFrame, folder: str, checkpoin
                .select("sensor_type", F.col("pos").cast("int").alias("pos"), "msg_id", "ts",
                        "value"))
         target = f"{folder}/v={batch_id}"
-        if not keyed.exists(spark, target):
+        if not keyed.complete(spark, target):
             keyed.write_new_table(top, target)
 
     each_batch(known, non_empty(step), checkpoint, trigger)
@@ -468,7 +474,7 @@ def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
             rows = rows.join(earlier, "payload_hash", "left").withColumn(
                 "prev_bt", F.coalesce("prev_bt", "last_broker_ts")).drop("last_broker_ts")
         gap = F.unix_micros("broker_ts") - F.unix_micros("prev_bt")
-        retry = F.col("prev_bt").isNotNull() & (gap <= F.lit(window_us))
+        retry = F.col("prev_bt").isNotNull() & gap.between(0, window_us)
         keyed.insert_new(rows.filter(~retry).select(*READING_COLUMNS), out_path, ["msg_id"])
         seen = (batch.groupBy("payload_hash").agg(F.max("broker_ts").alias("last_broker_ts"))
                 .withColumn("bucket", F.floor(F.unix_micros("last_broker_ts") / F.lit(window_us))
@@ -483,9 +489,8 @@ def arrival_rate(raw: DataFrame, path: str, checkpoint: str, length_s: int = 1,
                  trigger: dict | None = None) -> None:
     """Events per arrival window, kept as a change log of (window, batch) rows.
 
-    Arrival time only grows within a topic partition, so the copy watermark
-    on broker_ts also bounds this aggregate's state; update mode emits each
-    changed window, and the latest row per window is its count.
+    Update mode emits each changed window, and the latest row per window is its
+    count, however far behind the others a topic partition is read.
     """
     counts = (decoded_stream(raw)
               .groupBy(F.window("broker_ts", f"{int(length_s)} seconds").alias("w"))
@@ -518,8 +523,6 @@ def override_merge(raw: DataFrame, overrides: DataFrame, catalog: DataFrame, pat
     readings = decoded_stream(raw).select(
         F.col("msg_id").alias("event_id"), "ts", "sensor_id", "sensor_type", "value",
         "parking_lot", "floor", "section", "unit", F.lit(False).alias("manual"))
-    unique_ov = (overrides.withWatermark("received_ts", COPY_WINDOW)
-                 .dropDuplicatesWithinWatermark(["override_id"]))
-    applied = rd.applied_overrides_stream(unique_ov, catalog)
+    applied = rd.applied_overrides_stream(overrides.dropDuplicates(["override_id"]), catalog)
     append_keyed(readings.unionByName(applied), path, ["event_id"], checkpoint,
                  trigger=trigger)

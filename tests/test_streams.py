@@ -269,3 +269,35 @@ def test_reports_from_the_readings_table_match(spark, scratch, topic):
     before = stored.count()
     jobs.replace_readings(batch.decode_readings(spark, d), f + "/readings")
     assert jobs.read_readings(spark, f + "/readings").count() == before
+
+
+def test_messages_read_hours_behind_others_count(spark, scratch, topic):
+    """The newest messages land first; older ones still reach their windows."""
+    folder = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    land(spark, topic["tables"], "sensor_messages", [F.desc("broker_ts"), "msg_id"], 2, folder)
+    path = fresh(scratch)
+    sj.window_complete(message_stream(spark, folder, max_files_per_trigger=1), path + "/out",
+                       path + "/checkpoint")
+    keys = ["window_start", "sensor_type", "min_value", "max_value"]
+    expected = batch.minute_window_stats(spark, topic["tables"])
+    assert as_set(spark.read.parquet(path + "/out"), keys) == as_set(expected, keys)
+
+
+def test_new_checkpoint_updates_an_old_history(spark, scratch, topic):
+    path = fresh(scratch) + "/history"
+    jobs.create_history(spark.createDataFrame([], src.SCHEMAS["aggregate_history"]), path)
+    for run in range(2):
+        sj.minute_aggregates(stream(spark, topic), path, fresh(scratch))
+        expected = hist.storable(batch.minute_window_stats(spark, topic["tables"]))
+        assert jobs.read_history(spark, path).count() == expected.count() > 0
+        keyed.write_new_table(spark.createDataFrame([], jobs.HISTORY_TABLE_SCHEMA), path,
+                              ["window_date"])
+
+
+def test_partial_staged_copy_is_written_again(spark, scratch):
+    path = fresh(scratch) + "/table"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "x int, day string")
+    rows.where("x = 1").write.partitionBy("day").parquet(path + ".staging/batch")
+    os.remove(path + ".staging/batch/_SUCCESS")
+    keyed.staged_replace(spark, rows, path, ["day"], "batch")
+    assert spark.read.parquet(path).count() == 2
