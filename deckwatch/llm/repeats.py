@@ -228,8 +228,9 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
                              "row long, gram long, whole long, start long, last long, anchor long")
     anchors = spans.groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
                                         F.max("whole").alias("high")).where("n > 1")
-    shared = durable(spans.join(anchors.select("gram", (F.col("low") != F.col("high"))
-                                               .alias("mixed")), "gram"))
+    # Kept on its own, so that the join's shuffles stand alone and Spark can split a hot anchor.
+    repeated = durable(anchors.select("gram", (F.col("low") != F.col("high")).alias("mixed")))
+    shared = durable(spans.join(repeated.hint("merge"), "gram"))
     mixed = shared.where("mixed")
     kinds = durable(mixed.groupBy("gram", "whole").agg(
         F.count("*").alias("n"),
