@@ -72,7 +72,8 @@ class InvalidLookups(ValueError):
 
 def require_valid_lookups(catalog: DataFrame, rules: DataFrame) -> None:
     """Stop a dependent job when the catalog or the rules fail a check."""
-    found = lookup_problems(catalog, rules).limit(20).collect()
+    problems = lookup_problems(catalog, rules)
+    found = problems.limit(20).collect()
     if found:
         listed = ", ".join(f"{r.table_name}:{r.sensor_type}:{r.problem}" for r in found)
-        raise InvalidLookups(f"lookup tables failed validation: {listed}")
+        raise InvalidLookups(f"lookup tables failed {problems.count()} checks, such as: {listed}")

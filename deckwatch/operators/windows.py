@@ -80,17 +80,22 @@ def event_rate(readings: DataFrame, length_s: int = 1) -> DataFrame:
 def silent_minutes(known: DataFrame) -> DataFrame:
     """Minutes without a timed reading, between a type's first and last minute.
 
-    Each type's span is expanded into its minutes with ``sequence``; the
-    minutes that hold readings are removed with an anti join. The work is
-    proportional to the covered minutes, not to the readings.
+    Each type's span is expanded into days and those into minutes, so that no
+    row grows with the span; the minutes that hold readings are removed with an
+    anti join.
     """
     minutes = (known.filter(F.col("ts").isNotNull())
                .select("sensor_type", F.date_trunc("minute", "ts").alias("minute_start")))
     seen = minutes.distinct()
     spans = seen.groupBy("sensor_type").agg(F.min("minute_start").alias("lo"),
                                             F.max("minute_start").alias("hi"))
-    every = spans.select("sensor_type", F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
+    days = spans.select("sensor_type", "lo", "hi", F.explode(F.sequence(
+        F.date_trunc("day", "lo"), F.date_trunc("day", "hi"), F.expr("INTERVAL 1 DAY")))
+        .alias("day"))
+    last = F.col("day") + F.expr("INTERVAL 23 HOURS 59 MINUTES")
+    every = days.select("sensor_type", F.explode(F.sequence(
+        F.greatest("lo", "day"), F.least(F.col("hi"), last), F.expr("INTERVAL 1 MINUTE")))
+        .alias("minute_start"))
     return every.join(seen, ["sensor_type", "minute_start"], "left_anti")
 
 

@@ -246,9 +246,7 @@ def orphan_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counters of the monitor page."""
-    readings = materialize(_readings(spark, tables_dir))
-    return mon.monitor_summary(readings, al.threshold_alarms(readings,
-                                                             src.rules(spark, tables_dir)))
+    return mon.monitor_summary(_readings(spark, tables_dir), src.rules(spark, tables_dir))
 
 
 def latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,11 +305,8 @@ def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report per catalog type."""
-    readings = materialize(_readings(spark, tables_dir))
-    catalog = src.catalog(spark, tables_dir)
-    known = rd.known_readings(readings, catalog)
-    return mon.daily_type_summary(known, rd.out_of_range_readings(known, catalog),
-                                  al.threshold_alarms(readings, src.rules(spark, tables_dir)))
+    return mon.daily_type_summary(_known(spark, tables_dir), src.catalog(spark, tables_dir),
+                                  src.rules(spark, tables_dir))
 
 
 # -- aggregate history ------------------------------------------------------

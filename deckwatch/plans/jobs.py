@@ -26,11 +26,13 @@ from deckwatch.sources import tables as src
 ALARMS_TABLE_SCHEMA = ("alarm_id BIGINT, ts TIMESTAMP, broker_ts TIMESTAMP, sensor_id STRING, "
                        "sensor_type STRING, value DOUBLE, severity STRING, message STRING, "
                        "parking_lot STRING, floor STRING, section STRING, arrival_date DATE")
-OUTBOX_TABLE_SCHEMA = "event_id BIGINT, ts TIMESTAMP, value DOUBLE, message STRING"
+OUTBOX_TABLE_SCHEMA = ("event_id BIGINT, ts TIMESTAMP, value DOUBLE, message STRING, "
+                       "arrival_date DATE")
 READINGS_TABLE_SCHEMA = ("msg_id BIGINT, broker_ts TIMESTAMP, ts TIMESTAMP, sensor_id STRING, "
                          "sensor_type STRING, value DOUBLE, parking_lot STRING, floor STRING, "
                          "section STRING, unit STRING, description STRING, event_date DATE")
-QUARANTINE_TABLE_SCHEMA = "msg_id BIGINT, broker_ts TIMESTAMP, reason STRING, payload STRING"
+QUARANTINE_TABLE_SCHEMA = ("msg_id BIGINT, broker_ts TIMESTAMP, reason STRING, payload STRING, "
+                           "arrival_date DATE")
 HISTORY_TABLE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sensor_type STRING, "
                         "avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE, window_date DATE")
 
@@ -41,10 +43,15 @@ BACKFILL_TO = datetime(2026, 3, 2, 1, 0)
 
 # -- table writers ----------------------------------------------------------
 
+def store_by_arrival(rows: DataFrame, path: str, key: str, columns: list[str]) -> None:
+    """Append rows whose key is not stored yet, partitioned by the date of arrival."""
+    keyed.insert_new(rows.select(*columns, F.to_date("broker_ts").alias("arrival_date")), path,
+                     [key], partition_by=["arrival_date"])
+
+
 def store_alarms(alarms: DataFrame, path: str) -> None:
-    """Append alarms not yet stored, keyed by alarm_id, partitioned by arrival date."""
-    keyed.insert_new(alarms.withColumn("arrival_date", F.to_date("broker_ts")), path,
-                     ["alarm_id"], partition_by=["arrival_date"])
+    """Append alarms not yet stored, keyed by alarm_id."""
+    store_by_arrival(alarms, path, "alarm_id", al.ALARM_COLUMNS)
 
 
 def read_alarms(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +60,7 @@ def read_alarms(spark: SparkSession, path: str) -> DataFrame:
 
 def store_outbox(alerts: DataFrame, path: str) -> None:
     """Append proximity alerts not yet in the outbox, keyed by event_id."""
-    keyed.insert_new(alerts.select(*al.OUTBOX_COLUMNS), path, ["event_id"])
+    store_by_arrival(alerts, path, "event_id", al.OUTBOX_COLUMNS)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
@@ -62,15 +69,14 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 def store_rejects(rejects: DataFrame, path: str) -> None:
     """Append undecodable messages to the quarantine, keyed by msg_id."""
-    keyed.insert_new(rejects.select("msg_id", "broker_ts", "reason", "payload"), path,
-                     ["msg_id"])
+    store_by_arrival(rejects, path, "msg_id", REJECT_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.table_rows(spark, path, ["msg_id", "broker_ts", "reason", "payload"],
-                            QUARANTINE_TABLE_SCHEMA)
+    return keyed.table_rows(spark, path, REJECT_COLUMNS, QUARANTINE_TABLE_SCHEMA)
 
 
+REJECT_COLUMNS = ["msg_id", "broker_ts", "reason", "payload"]
 READINGS_TABLE_COLUMNS = [*rd.READING_COLUMNS, "event_date"]
 
 
@@ -80,12 +86,6 @@ def replace_readings(readings: DataFrame, path: str) -> None:
                              ["event_date"])
 
 
-def insert_readings(readings: DataFrame, path: str) -> None:
-    """Append readings whose msg_id is not stored yet (stream ingestion)."""
-    keyed.insert_new(readings.withColumn("event_date", F.to_date("ts")), path, ["msg_id"],
-                     partition_by=["event_date"])
-
-
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return keyed.table_rows(spark, path, READINGS_TABLE_COLUMNS, READINGS_TABLE_SCHEMA)
 
@@ -140,22 +140,33 @@ def checked_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return catalog, rules
 
 
-def alarm_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store threshold alarms keyed by alarm_id; return the stored table."""
+def alarm_table_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store threshold alarms keyed by alarm_id; return the stored table.
+
+    ``path`` names the table to add to; without it the run makes a new one.
+    """
     checked_lookups(spark, tables_dir)
-    path = run_folder(spark, "alarm_table_write") + "/alarms"
+    path = path or run_folder(spark, "alarm_table_write") + "/alarms"
     store_alarms(al.threshold_alarms(_readings(spark, tables_dir),
                                      src.rules(spark, tables_dir)), path)
     return read_alarms(spark, path)
 
 
-def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store proximity alerts in the outbox; return the outbox."""
-    path = run_folder(spark, "alert_outbox") + "/outbox"
+def alert_outbox(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store proximity alerts in the outbox (at ``path``, or a new one); return the outbox."""
+    path = path or run_folder(spark, "alert_outbox") + "/outbox"
     store_outbox(al.proximity_alerts(_readings(spark, tables_dir)), path)
     return read_outbox(spark, path)
 
 
+def rejected_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Quarantine the messages that can't be decoded (at ``path``, or in a new table)."""
+    use_utc(spark)
+    path = path or run_folder(spark, "rejected_messages") + "/quarantine"
+    store_rejects(rd.rejected_messages(src.messages(spark, tables_dir)), path)
+    return read_rejects(spark, path)
+
+
 def readings_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the landed topic into the readings table; quarantine the rejects."""
     use_utc(spark)

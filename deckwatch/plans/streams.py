@@ -52,11 +52,15 @@ def stream_window_final(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_aggregates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stream job: decode, aggregate per minute, upsert into the history."""
+    """The stream job: decode, aggregate per minute, upsert into the history.
+
+    Messages that can't be decoded go to a quarantine table beside the history.
+    """
     raw, folder = _start(spark, tables_dir, "minute_aggregates_job")
     history = folder + "/history"
     tables.create_history(src.history(spark, tables_dir), history)
-    sj.minute_aggregates(raw, history, folder + "/checkpoint")
+    sj.minute_aggregates(raw, history, folder + "/checkpoint",
+                         quarantine_path=folder + "/quarantine")
     return tables.read_history(spark, history)
 
 

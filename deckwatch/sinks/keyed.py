@@ -54,21 +54,37 @@ def read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def overlapping(stored: DataFrame, new: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The stored partitions from the lowest to the highest that occur in ``new``.
+
+    The bounds are literals, so the scan lists and reads no other partition.
+    """
+    ends = new.agg(*(end(c).alias(f"{end.__name__}_{c}") for c in partition_by
+                     for end in (F.min, F.max))).first()
+    for c in partition_by:
+        low, high = ends[f"min_{c}"], ends[f"max_{c}"]
+        inside = F.col(c).isNull()
+        if low is not None:
+            inside = inside | F.col(c).between(F.lit(low), F.lit(high))
+        stored = stored.filter(inside)
+    return stored
+
+
 def insert_new(df: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
 
     ``df`` should hold one row per key. The existence check is an anti join
-    on the key columns; when the table is partitioned the partition columns
-    take part in the join so Spark can prune partitions.
+    on the key columns. A key must always come with the same partition values;
+    then only the partitions that ``df`` can meet are read, and the cost follows
+    the batch rather than the table.
     """
     spark = df.sparkSession
     new = df
     if exists(spark, path):
         cols = [*keys, *(partition_by or [])]
-        stored = read(spark, path, df.schema).select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-        # A key's partition value is a function of the row, so matching it too
-        # changes nothing but lets Spark skip stored partitions.
+        stored = overlapping(read(spark, path, df.schema), df, partition_by or []).select(
+            *[F.col(c).alias(f"_s_{c}") for c in cols])
         cond = [df[c].eqNullSafe(stored[f"_s_{c}"]) for c in cols]
         new = df.join(stored, cond, "left_anti")
     writer = new.write.mode("append")
@@ -130,8 +146,3 @@ def table_rows(spark: SparkSession, path: str, columns: list[str], schema: str)
     if exists(spark, path):
         return read(spark, path, schema).select(*columns)
     return spark.createDataFrame([], schema).select(*columns)
-
-
-def with_date(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    """Add the UTC date of ``ts_col`` as partition column ``name``."""
-    return df.withColumn(name, F.to_date(ts_col))

@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from deckwatch.functions import labels
 from deckwatch.functions.decode import READING_COLUMNS
@@ -36,13 +37,25 @@ RETRY_WINDOW_S = 600
 
 # -- running ---------------------------------------------------------------
 
+def start(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream writer with its checkpoint."""
+    trig = trigger if trigger is not None else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
+
+
+def wait(*queries: StreamingQuery) -> None:
+    """Wait until all queries stop; if one fails, stop the others and raise its error."""
+    try:
+        while any([not q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def run(writer, checkpoint: str, trigger: dict | None = None) -> None:
     """Start a stream writer with its checkpoint and wait until it stops."""
-    trig = trigger if trigger is not None else {"availableNow": True}
-    q = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    wait(start(writer, checkpoint, trigger))
 
 
 def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
@@ -136,21 +149,34 @@ def window_complete(raw: DataFrame, snapshot_path: str, checkpoint: str,
                trigger, mode="complete")
 
 
-def minute_aggregates(raw: DataFrame, history_path: str, checkpoint: str,
-                      trigger: dict | None = None) -> None:
-    """The aggregate job: upsert changed minute windows into the history table.
+def minute_aggregates(raw: DataFrame, history: str | Callable[[DataFrame, str], None],
+                      checkpoint: str, trigger: dict | None = None,
+                      quarantine_path: str | None = None) -> None:
+    """The aggregate job: upsert changed minute windows into the history.
 
     Update mode emits only the windows a batch changed, with their totals so
-    far, so late readings still revise their window; each batch is merged
-    into the keyed history by :func:`deckwatch.plans.jobs.upsert_history`,
-    which is idempotent per batch id.
+    far, so late readings still revise their window. ``history`` is the path
+    of the history table, or a function that upserts a batch into another
+    store; it gets the rows and a tag that names the batch for good, and may
+    see a batch twice after a crash. With ``quarantine_path``, a second query
+    with a checkpoint beside the first stores the messages that can't be decoded.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_history(batch, history_path,
-                              batch_tag(batch.sparkSession, checkpoint, batch_id))
+        tag = batch_tag(batch.sparkSession, checkpoint, batch_id)
+        if callable(history):
+            history(batch, tag)
+        else:
+            tables.upsert_history(batch, history, tag)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        tables.store_rejects(rd.rejected_messages(batch), quarantine_path)
 
-    each_batch(_minute_aggs(decoded_stream(raw)), non_empty(upsert), checkpoint, trigger,
-               mode="update")
+    queries = [start(_minute_aggs(decoded_stream(raw)).writeStream.outputMode("update")
+                     .foreachBatch(non_empty(upsert)), checkpoint, trigger)]
+    if quarantine_path:
+        queries.append(start(raw.writeStream.foreachBatch(quarantine),
+                             f"{checkpoint}-quarantine", trigger))
+    wait(*queries)
 
 
 # -- bounded lateness -------------------------------------------------------
@@ -294,7 +320,8 @@ def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
         parsed = batch.persist()
         try:
             readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-            keyed.insert_new(rd.restamp(readings, clock), f"{folder}/readings", ["msg_id"])
+            stamped = rd.restamp(readings, clock)
+            tables.store_by_arrival(stamped, f"{folder}/readings", "msg_id", stamped.columns)
             tables.store_alarms(al.threshold_alarms(readings, rules), f"{folder}/alarms")
             tables.store_outbox(al.proximity_alerts(readings), f"{folder}/outbox")
             tables.store_rejects(parsed.filter(F.col("reason").isNotNull()),

@@ -301,3 +301,43 @@ def test_partial_staged_copy_is_written_again(spark, scratch):
     os.remove(path + ".staging/batch/_SUCCESS")
     keyed.staged_replace(spark, rows, path, ["day"], "batch")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_aggregates_take_any_store_and_quarantine_rejects(spark, scratch, topic):
+    f, tags = fresh(scratch), []
+
+    def store(rows, tag):
+        tags.append(tag)
+        rows.write.parquet(f"{f}/stored/{tag}")
+
+    sj.minute_aggregates(stream(spark, topic), store, f + "/ck", quarantine_path=f + "/rejects")
+    assert len(set(tags)) == len(tags) == PARTS
+    stored = spark.read.parquet(*(f"{f}/stored/{tag}" for tag in tags))
+    computed = windows.minute_window_stats(batch.decode_readings(spark, topic["tables"]))
+    key = ["sensor_type", "window_start"]
+    assert as_set(stored, key) == as_set(computed, key)
+    rejects = jobs.read_rejects(spark, f + "/rejects")
+    expected = batch.rejected_messages(spark, topic["tables"])
+    assert rejects.count() == expected.count() > 0
+    assert as_set(rejects, rejects.columns) == as_set(expected, rejects.columns)
+
+
+@pytest.mark.parametrize("job", [jobs.alarm_table_write, jobs.alert_outbox, jobs.rejected_messages])
+def test_writing_again_adds_nothing(spark, scratch, topic, job):
+    path = fresh(scratch) + "/table"
+    first = job(spark, topic["tables"], path).count()
+    assert job(spark, topic["tables"], path).count() == first > 0
+
+
+def test_new_keys_are_compared_with_their_own_dates_only(spark, scratch):
+    path = fresh(scratch) + "/table"
+    rows = spark.sql("SELECT id, date_add(DATE'2026-03-01', CAST(id AS INT)) AS day FROM range(9)")
+    keyed.insert_new(rows, path, ["id"], ["day"])
+    stored = keyed.overlapping(keyed.read(spark, path), rows.where("id = 4"), ["day"])
+    assert len(stored.inputFiles()) == 9
+    scan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "2026-03-05" in scan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert [r.id for r in stored.collect()] == [4]
+    keyed.insert_new(rows.where("id > 6").unionAll(
+        spark.sql("SELECT 20L AS id, CAST(NULL AS DATE) AS day")), path, ["id"], ["day"])
+    assert sorted(r.id for r in keyed.read(spark, path).collect()) == [*range(9), 20]
