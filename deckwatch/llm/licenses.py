@@ -3,39 +3,77 @@
 Words that occur once in the text and once in the template anchor the
 alignment. The longest increasing run of anchors is kept, and the gaps between
 them are aligned in the same way. The share of the template's words that find
-their place is its coverage, so edited notices are found as well.
+their place is its coverage, so edited notices are found as well. Only the
+words that tell a license from its relatives must all be there.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from deckwatch.llm.blocks import byte_texts
+from deckwatch.llm.notices import usual_notices
 
-# Usual one-line notices, by SPDX id.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "ISC": "Released under the ISC License.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-EDGES = b".,;:!?\"'()[]{}<>#*$%&|"
+EDGES = b".,;:!?\"'()[]{}<>#*$%&|/\\=_~-`"
+# These say the same before a number, or nothing.
+NUMBERING = {b"", b"version", b"v", b"ver", b"edition"}
+# Words too common to look a notice up by.
+SMALL = {b"the", b"a", b"under", b"of", b"or", b"by", b"any", b"to"}
+CURLY = [quote.encode() for quote in "\u2018\u2019\u201c\u201d"]
+# A number at a word's end, perhaps after v, and the .0 that it may do without.
+VERSION = re.compile(rb"^v?(\d[\d.]*?|.*?\d)(?:\.0)?(\+?)$")
 
 
-def notice_words(text: bytes) -> list[bytes]:
-    """Lower-case words without the punctuation around them."""
-    return [word.strip(EDGES) for word in text.lower().split()]
+class Template(NamedTuple):
+    """A notice's words and the ranges of its telling words; texts are searched for the first."""
+
+    license: str
+    words: list[bytes]
+    telling: list[tuple[int, int]]
+
+
+def plain(text: bytes) -> bytes:
+    """Lower case, with one spelling of license and straight quotes."""
+    text = text.lower().replace(b"licence", b"license")
+    for quote in CURLY:
+        text = text.replace(quote, b'"')
+    return text
+
+
+def notice_words(text: bytes) -> tuple[list[bytes], list[int]]:
+    """Words of a plain text without the punctuation around them, and their places.
+
+    Comment marks and words like "version" are left out; v2.0 and 2 are alike.
+    """
+    words, places = [], []
+    for place, word in enumerate(text.split()):
+        word = word.strip(EDGES)
+        if word not in NUMBERING:
+            if word[-1:].isdigit() or word[-1:] == b"+":
+                word = VERSION.sub(rb"\1\2", word)
+            words.append(word)
+            places.append(place)
+    return words, places
+
+
+def template(license_id: str, text: str) -> Template:
+    """Words in {braces} are telling; without braces, all are."""
+    words: list[bytes] = []
+    telling = []
+    for i, part in enumerate(re.split("[{}]", text)):
+        start = len(words)
+        words += notice_words(plain(part.encode()))[0]
+        if i % 2:
+            telling.append((start, len(words)))
+    return Template(license_id, words, telling or [(0, len(words))])
 
 
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -82,43 +120,64 @@ def aligned(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def telling_words(template: list[bytes], coverage: float) -> dict[bytes, int]:
-    """So many of a template's longest words that a covered text holds one of them."""
-    missing = int(len(template) * (1 - coverage) + 1e-9)
-    order = sorted(range(len(template)), key=lambda i: (-len(template[i]), i))[:missing + 1]
-    return {template[i]: i for i in order}
-
-
-def notices(text: bytes, templates: dict[str, list[bytes]], coverage: float
-            ) -> list[tuple[str, float, int, int]]:
-    """License, coverage, first and last word of each notice; the best where they overlap."""
-    lower = text.lower()
-    telling = {name: telling_words(t, coverage) for name, t in templates.items()}
-    wanted = {word for words in telling.values() for word in words if word in lower}
-    if not wanted:
-        return []
-    words, places = notice_words(text), defaultdict(list)
-    for i, word in enumerate(words):
-        if word in wanted:
-            places[word].append(i)
-    found = []
-    for name, template in templates.items():
-        slack = len(template) // 4 + 1
-        for word, j in telling[name].items():
-            for i in places.get(word, ()):
-                start = max(0, i - j - slack)
-                pairs = aligned(words[start:i - j + len(template) + slack], template)
-                if pairs and len(pairs) >= coverage * len(template) - 1e-9:
-                    found.append((len(pairs) / len(template), len(template), name,
-                                  start + pairs[0][0], start + pairs[-1][0]))
-    best: list[tuple[str, float, int, int]] = []
-    for share, _, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
-        if all(last < other[2] or first > other[3] for other in best):
-            best.append((name, share, first, last))
-    return sorted(best, key=lambda f: f[2])
-
-
-def notice_rows(batches: Iterable[pa.RecordBatch], templates: dict[str, list[bytes]],
+class Templates:
+    """Templates by their first telling words."""
+
+    def __init__(self, templates: Iterable[Template]):
+        self.starting: dict[tuple[bytes, ...], list[Template]] = defaultdict(list)
+        # For each word that texts are searched for: where it stands in telling words, and their number.
+        self.shapes: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
+        for t in templates:
+            key = tuple(t.words[slice(*t.telling[0])])
+            if key:
+                self.starting[key].append(t)
+                rare = max(range(len(key)), key=lambda i: (key[i] not in SMALL, len(key[i])))
+                self.shapes[key[rare]].add((rare, len(key)))
+
+    def starts(self, words: list[bytes]) -> Iterator[tuple[int, Template]]:
+        """Places of first telling words in a text."""
+        for i, word in enumerate(words):
+            for before, length in self.shapes.get(word, ()):
+                if i >= before:
+                    for t in self.starting.get(tuple(words[i - before:i - before + length]), ()):
+                        yield i - before, t
+
+
+def placed(words: list[bytes], start: int, t: Template) -> list[tuple[int, int]]:
+    """Alignment of a template whose first telling words stand at ``start``; empty if others don't."""
+    a, b = t.telling[0]
+    slack = len(t.words) // 4 + 1
+    low, high = max(0, start - a - slack), start + b - a
+    pairs = [(low + i, j) for i, j in aligned(words[low:start], t.words[:a])]
+    pairs += [(start + k, a + k) for k in range(b - a)]
+    pairs += [(high + i, b + j) for i, j in
+              aligned(words[high:high + len(t.words) - b + slack], t.words[b:])]
+    place = {j: i for i, j in pairs}
+    whole = all(place.get(j, -1) == place.get(first, -2) + j - first
+                for first, end in t.telling for j in range(first, end))
+    return pairs if whole else []
+
+
+def notices(text: bytes, templates: Templates, coverage: float) -> list[tuple[str, float, int, int]]:
+    """License, coverage, first and last word of each notice; the longest where they overlap."""
+    best: list[tuple[int, int, str, float]] = []
+    lower = plain(text)
+    if any(word in lower for word in templates.shapes):
+        words, places = notice_words(lower)
+        found = []
+        for start, t in templates.starts(words):
+            pairs = placed(words, start, t)
+            if pairs and len(pairs) >= coverage * len(t.words) - 1e-9:
+                found.append((-len(pairs), -len(pairs) / len(t.words), t.license,
+                              places[pairs[0][0]], places[pairs[-1][0]]))
+        for _, share, name, first, last in sorted(found):
+            i = bisect_left(best, (last + 1,))
+            if not i or best[i - 1][1] < first:
+                best.insert(i, (first, last, name, -share))
+    return [(name, share, first, last) for first, last, name, share in best]
+
+
+def notice_rows(batches: Iterable[pa.RecordBatch], templates: Templates,
                 coverage: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
@@ -133,19 +192,25 @@ def notice_rows(batches: Iterable[pa.RecordBatch], templates: dict[str, list[byt
             names=["id", "license", "coverage", "first_word", "last_word"])
 
 
-def license_notices(docs: DataFrame, templates: dict[str, str] | None = None,
+def license_notices(docs: DataFrame, templates: dict[str, str | list[str]] | None = None,
                     coverage: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """License notices of every text, one row each.
 
     Returns the id, license, coverage (share of the template's words found in
     order), and the first and last word of the notice, counted from 0. Of
-    overlapping matches the one with the higher coverage stays, then the longer
-    template. Texts without a notice, also null and empty ones, have no row.
+    overlapping matches the one with more words found stays, then the higher
+    coverage. Texts without a notice, also null and empty ones, have no row.
+
+    ``templates`` has one or more wordings of each license. Their words in
+    {braces} must be found without others between them; without braces, all
+    must. By default these are the one-line notices of the usual licenses.
     """
-    words = {name: notice_words(text.encode()) for name, text in (templates or NOTICES).items()}
+    wordings = usual_notices() if templates is None else templates
+    known = Templates(template(name, text) for name, texts in wordings.items()
+                      for text in ([texts] if isinstance(texts, str) else texts))
     id_type = docs.schema[id_column].dataType.simpleString()
     found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        partial(notice_rows, templates=words, coverage=coverage),
+        partial(notice_rows, templates=known, coverage=coverage),
         f"id {id_type}, license string, coverage double, first_word long, last_word long")
     return found.withColumnRenamed("id", id_column)

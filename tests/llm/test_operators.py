@@ -191,6 +191,20 @@ def test_license_notices_survive_edits(spark):
     assert found == {0: ("MIT", 3), 1: ("GPL-3.0-only", 0)}
 
 
+def test_related_licenses_are_told_apart(spark):
+    expected = {"This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+                "Licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0-only",
+                "Licensed under the GNU GPL v3.0 or later.": "GPL-3.0-or-later",
+                "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+                "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+                "Distributed under the terms of the MIT License.": "MIT",
+                "Released under the EUPL License.": None, "Released under the Other MIT License.": None}
+    docs = spark.createDataFrame([(text,) for text in expected], "text string")
+    found = licenses.license_notices(docs, id_column="text").collect()
+    assert sorted((r.text, r.license) for r in found) == sorted(
+        (text, name) for text, name in expected.items() if name)
+
+
 def test_toxicity_learns_held_out_words(spark):
     """Made-up insults mark the toxic rows."""
     rng = random.Random(2)
