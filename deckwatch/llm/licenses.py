@@ -30,6 +30,7 @@ SMALL = {b"the", b"a", b"under", b"of", b"or", b"by", b"any", b"to"}
 CURLY = [quote.encode() for quote in "\u2018\u2019\u201c\u201d"]
 # A number at a word's end, perhaps after v, and the .0 that it may do without.
 VERSION = re.compile(rb"^v?(\d[\d.]*?|.*?\d)(?:\.0)?(\+?)$")
+SPDX_TAG = b"SPDX-License-Identifier:"
 
 
 class Template(NamedTuple):
@@ -158,9 +159,28 @@ def placed(words: list[bytes], start: int, t: Template) -> list[tuple[int, int]]
     return pairs if whole else []
 
 
+def tagged(text: bytes) -> Iterator[tuple[int, int, str, float]]:
+    """SPDX tags: first and last word, license expression as written, and 1."""
+    if SPDX_TAG not in text:
+        return
+    words = text.split()
+    for i, word in enumerate(words):
+        if SPDX_TAG in word:
+            rest = word.split(SPDX_TAG, 1)[1]
+            parts, last = ([rest], i) if rest else (words[i + 1:i + 2], i + 1)
+            while words[last + 1:last + 2] and words[last + 1] in (b"AND", b"OR", b"WITH"):
+                parts += words[last + 1:last + 3]
+                last += 2
+            expression = re.match(rb"[\w.+:() -]*", b" ".join(parts))[0].rstrip(b".:- ")
+            while expression.endswith(b")") and expression.count(b")") > expression.count(b"("):
+                expression = expression[:-1]
+            if expression:
+                yield i, min(last, len(words) - 1), expression.decode("utf-8", "replace"), 1.0
+
+
 def notices(text: bytes, templates: Templates, coverage: float) -> list[tuple[str, float, int, int]]:
     """License, coverage, first and last word of each notice; the longest where they overlap."""
-    best: list[tuple[int, int, str, float]] = []
+    best = sorted(tagged(text))
     lower = plain(text)
     if any(word in lower for word in templates.shapes):
         words, places = notice_words(lower)
@@ -204,7 +224,9 @@ def license_notices(docs: DataFrame, templates: dict[str, str | list[str]] | Non
 
     ``templates`` has one or more wordings of each license. Their words in
     {braces} must be found without others between them; without braces, all
-    must. By default these are the one-line notices of the usual licenses.
+    must. By default these are the one-line notices, file headers and texts of
+    the usual licenses. SPDX-License-Identifier tags count as well; their
+    license is the expression as written.
     """
     wordings = usual_notices() if templates is None else templates
     known = Templates(template(name, text) for name, texts in wordings.items()

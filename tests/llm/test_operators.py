@@ -13,8 +13,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from deckwatch.llm import html, licenses, lines, mixing, neighbours, packing, quality, queries
-from deckwatch.llm import repeats, similar, toxicity
+from deckwatch.llm import html, licenses, lines, mixing, neighbours, notices, packing, quality
+from deckwatch.llm import queries, repeats, similar, toxicity
 
 SCHEMA = "doc_id long, text string, source string, kept string, size string"
 
@@ -205,6 +205,24 @@ def test_related_licenses_are_told_apart(spark):
         (text, name) for text, name in expected.items() if name)
 
 
+def test_license_texts_headers_and_tags_are_found(spark):
+    """The names of the holders are made up."""
+    mit = notices.TEXTS["MIT"][0].translate({ord("{"): None, ord("}"): None})
+    expected = {
+        "Copyright 2020 A. Holder\n\n" + mit.replace("Software without", "Softwares without"): "MIT",
+        notices.whole("GPL-3", "Version 3").translate({ord("{"): None, ord("}"): None}): "GPL-3.0-only",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of "
+        "the GNU General Public License as published by\n# the Free Software Foundation, either version 2 "
+        "of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the "
+        "hope that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+        "# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for "
+        "more details.\n": "GPL-2.0-or-later",
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint a;": "(MIT OR Apache-2.0)"}
+    docs = spark.createDataFrame([(text,) for text in expected], "text string")
+    found = licenses.license_notices(docs, id_column="text").collect()
+    assert sorted((r.text, r.license) for r in found) == sorted(expected.items())
+
+
 def test_toxicity_learns_held_out_words(spark):
     """Made-up insults mark the toxic rows."""
     rng = random.Random(2)
