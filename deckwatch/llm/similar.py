@@ -34,6 +34,10 @@ MEETING_HASHES = 12
 # Neighbours on each side that a document is paired with there.
 REACH = 3
 FANOUT = 16
+# Larger groups of documents with a common n-gram are cut into blocks of about this size.
+GROUP_POINTS = 8192
+# Candidate pairs are passed on in batches of about this many.
+PAIRS_HELD = 1 << 20
 # N-grams in more than this share of documents count as frequent.
 FREQUENT = 1 / 2000
 # Tables of up to this many ids are sent to every executor (16 bytes a row).
@@ -140,10 +144,9 @@ class CountTree:
             sizes = np.minimum.reduceat(sizes, cuts)
             self.levels.append((counts, sizes))
 
-    def pairs(self, similarity: float, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of points that may be similar and whose ``allowed`` labels differ."""
+    def pairs(self, similarity: float, *allowed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of points that may be similar and differ in all ``allowed`` labels, in parts."""
         counts, sizes = self.levels[0]
-        found = []
         for start in range(0, len(counts), 256):
             query = np.arange(start, min(start + 256, len(counts)))
             top = np.arange(len(self.levels[-1][0]))
@@ -151,7 +154,9 @@ class CountTree:
             for level in range(len(self.levels) - 1, -1, -1):
                 boxes, least = self.levels[level]
                 if level == 0:
-                    apart = (q < node) & (allowed[q] != allowed[node])
+                    apart = q < node
+                    for labels in allowed:
+                        apart &= labels[q] != labels[node]
                     q, node = q[apart], node[apart]
                 near = np.zeros(len(q), bool)
                 for part in range(0, len(q), 1 << 16):
@@ -164,8 +169,7 @@ class CountTree:
                     node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                     q = np.repeat(q, FANOUT)[node < children]
                     node = node[node < children]
-            found.append((q, node))
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+            yield q, node
 
 
 def point_columns(batch: pa.RecordBatch, names: tuple[str, ...]) -> list[np.ndarray]:
@@ -194,48 +198,69 @@ def neighbour_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Ite
         yield pair_rows(*map(np.concatenate, zip(*found)))
 
 
-def finely_close(fine: np.ndarray, q: np.ndarray, p: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of a group the fine counts leave, too."""
-    used, place = np.unique(np.concatenate([q, p]), return_inverse=True)
-    counts = np.array([np.frombuffer(zlib.decompress(f), np.int32) for f in fine[used]])
-    sizes = counts.sum(axis=1) if len(used) else used
-    near = np.zeros(len(q), bool)
-    for start in range(0, len(q), 4096):
-        part = slice(start, start + 4096)
-        one, other = place[:len(q)][part], place[len(q):][part]
-        near[part] = (np.minimum(counts[one], counts[other]).sum(axis=1)
-                      >= least_overlap(sizes[one], sizes[other], similarity))
-    return near
+class FineCounts:
+    """Fine group counts of points, unpacked when first asked for."""
+
+    def __init__(self, packed: np.ndarray):
+        self.packed = packed
+        self.place = np.full(len(packed), -1)
+        self.counts = np.zeros((0, FINE_GROUPS), np.int32)
+
+    def close(self, q: np.ndarray, p: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+        """Which pairs the fine counts leave, too."""
+        used = np.zeros(len(self.packed), bool)
+        used[q] = used[p] = True
+        new = np.flatnonzero(used & (self.place < 0))
+        if len(new):
+            self.place[new] = np.arange(len(self.counts), len(self.counts) + len(new))
+            self.counts = np.concatenate([self.counts, np.frombuffer(
+                b"".join(map(zlib.decompress, self.packed[new])), np.int32).reshape(-1, FINE_GROUPS)])
+        near = np.zeros(len(q), bool)
+        for start in range(0, len(q), 4096):
+            one, other = q[start:start + 4096], p[start:start + 4096]
+            overlap = np.minimum(self.counts[self.place[one]], self.counts[self.place[other]]).sum(axis=1)
+            near[start:start + 4096] = overlap >= least_overlap(sizes[one], sizes[other], similarity)
+        return near
 
 
 def tree_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of different components, from an R-tree for each shared n-gram."""
+    """Candidate pairs of different components, from an R-tree for each group.
+
+    A group that holds two blocks is searched for pairs between them only.
+    """
     held: list[list[np.ndarray]] = []
 
-    def search(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        gram, doc, n, component, fine, counts = (np.concatenate(c) for c in zip(*parts))
-        cuts = [*np.flatnonzero(np.append(True, gram[1:] != gram[:-1])), len(gram)]
-        a, b = [], []
+    def search(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        group, doc, n, component, fine, block, counts = (np.concatenate(c) for c in zip(*parts))
+        cuts = [*np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)]
+        a, b, waiting = [doc[:0]], [doc[:0]], 0
         for start, end in zip(cuts, cuts[1:]):
-            group = slice(start, end)
-            q, p = CountTree(counts[group], n[group]).pairs(similarity, component[group])
-            near = finely_close(fine[group], q, p, similarity)
-            q, p = q[near], p[near]
-            a.append(doc[group][q])
-            b.append(doc[group][p])
-        return pair_rows(np.concatenate(a), np.concatenate(b))
+            own = slice(start, end)
+            docs, sizes, details = doc[own], n[own], FineCounts(fine[own])
+            labels = [component[own]]
+            if (block[own] != block[start]).any():
+                labels.append(block[own])
+            for q, p in CountTree(counts[own], sizes).pairs(similarity, *labels):
+                near = details.close(q, p, sizes, similarity)
+                a.append(docs[q[near]])
+                b.append(docs[p[near]])
+                waiting += len(a[-1])
+                if waiting >= PAIRS_HELD:
+                    yield pair_rows(np.concatenate(a), np.concatenate(b))
+                    a, b, waiting = [doc[:0]], [doc[:0]], 0
+        yield pair_rows(np.concatenate(a), np.concatenate(b))
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        arrays = point_columns(batch, ("gram", "doc", "n", "component", "fine"))
-        last = int(np.searchsorted(arrays[0], arrays[0][-1]))  # the last n-gram may go on
+        arrays = point_columns(batch, ("group", "doc", "n", "component", "fine", "block"))
+        last = int(np.searchsorted(arrays[0], arrays[0][-1]))  # the last group may go on
         if last:
-            yield search([*held, [a[:last] for a in arrays]])
+            yield from search([*held, [a[:last] for a in arrays]])
             held = []
         held.append([a[last:] for a in arrays])
     if held:
-        yield search(held)
+        yield from search(held)
 
 
 def close_pairs(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -344,10 +369,16 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8,
         F.sum(F.xxhash64("doc").bitwiseAND(F.lit(0xFFFFFF))).alias("who2")).where("low <> high")
     # N-grams with the same documents need only one search.
     apart = hinted(durable(members.groupBy(*members.columns[1:])
-                           .agg(F.min("gram").alias("gram")).select("gram")))
+                           .agg(F.min("gram").alias("gram"))
+                           .select("gram", F.ceil(F.col("n") / GROUP_POINTS).alias("blocks"))))
+    # Each block of a large group meets itself and every other block in a group of their own.
+    block, other = F.pmod(F.xxhash64("doc"), "blocks"), F.col("other")
     points = (labelled.join(apart, "gram").join(unique.select("doc", "n", "counts", "fine"), "doc")
-              .select("gram", "doc", "n", "component", "counts", "fine"))
-    distant = (points.repartition("gram").sortWithinPartitions("gram", "n")
+              .withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select(F.xxhash64("gram", F.least("block", other), F.greatest("block", other))
+                      .alias("group"), "doc", "n", "component", "block", "counts", "fine"))
+    distant = (points.repartition("group").sortWithinPartitions("group", "n")
                .mapInArrow(partial(tree_pairs, similarity=similarity), "a long, b long"))
     merged = known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
         verified(distant, fine, texts, words, similarity))

@@ -6,10 +6,12 @@ and columns whose names the operators also use.
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,6 +137,37 @@ def test_near_duplicates_match_brute_force(docs):
         doc: (len(sets[doc]), component[doc]) for doc in sets}
 
 
+def test_near_duplicates_of_a_group_in_blocks(docs, monkeypatch):
+    def no_pairs(batches, similarity):
+        for _ in batches:
+            yield similar.pair_rows(np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    whole = similar.similar_documents(docs).collect()
+    monkeypatch.setattr(similar, "GROUP_POINTS", 2)
+    monkeypatch.setattr(similar, "neighbour_pairs", no_pairs)  # leaves all pairs to the groups
+    assert Counter(similar.similar_documents(docs).collect()) == Counter(whole)
+
+
+def test_form_letters_need_little_memory():
+    """Made-up sets of 1,000 n-grams with 850 in common: alike by coarse counts, not by fine ones."""
+    rng, n = np.random.default_rng(6), 2500
+    common = rng.integers(0, 1 << 40, 850)
+    fine = [np.bincount(np.append(common, rng.integers(0, 1 << 40, 150)) % similar.FINE_GROUPS,
+                        minlength=similar.FINE_GROUPS).astype(np.int32) for _ in range(n)]
+    ids = pa.array(np.arange(n))
+    same = pa.array(np.zeros(n, np.int64))
+    batch = pa.RecordBatch.from_arrays(
+        [same, ids, pa.array(np.full(n, 1000)), ids, same,
+         similar.binary([f.reshape(-1, similar.GROUPS).sum(axis=0, dtype=np.int32) for f in fine]),
+         pa.array([zlib.compress(f.tobytes(), 1) for f in fine], pa.binary())],
+        names=["group", "doc", "n", "component", "block", "counts", "fine"])
+    tracemalloc.start()
+    found = sum(b.num_rows for b in similar.tree_pairs([batch], 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found < n and peak < 120e6
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(1, 60), ["a", "b", "c", None][min(3, rng.randrange(12))])
