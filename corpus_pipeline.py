@@ -34,11 +34,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = (similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("__id")).distinct())
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    """Keep one row of each group of near duplicates.
+
+    Ids may be missing or clash, so rows are told apart by id and text. The one
+    with the smallest hash of both stays.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    first = (similar_documents(keyed, id_column="__row").where("__row = component_id")
+             .select("__row").distinct())
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from deckwatch.llm import html, licenses, lines, mixing, neighbours, notices, packing, quality
 from deckwatch.llm import queries, repeats, similar, toxicity
 
@@ -168,6 +169,17 @@ def test_form_letters_need_little_memory():
     assert found < n and peak < 120e6
 
 
+def test_near_duplicates_go_whatever_their_ids(spark):
+    """Made-up rows without an id, or with one that another text has, too."""
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdef", k=6)) for _ in range(100)) for _ in range(4)]
+    rows = [(1, texts[0]), (None, texts[0] + " more"), (None, texts[1]), (None, texts[1] + " more"),
+            (1, texts[2]), (2, texts[3]), (2, texts[3]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.text or "").removesuffix(" more") for r in kept) == sorted([*texts, ""])
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(1, 60), ["a", "b", "c", None][min(3, rng.randrange(12))])
