@@ -99,8 +99,11 @@ def block_neighbours(rows: pa.Table, queries: pa.Table, k: int, confidence: floa
             near = near[ids[near] != query_ids[i]]
             cosine = np.multiply(data[near], query, dtype=float).sum(axis=1) / (norms[near] * query_norms[i])
             best, scores = np.append(best, ids[near]), np.append(scores, cosine)
-            top = np.lexsort((best, -scores))[:k]
+            top = np.lexsort((best, -scores))
             best, scores = best[top], scores[top]
+            # Multiples of a vector under one id are one neighbour.
+            new = np.append(True, (best[1:] != best[:-1]) | (scores[1:] != scores[:-1]))[:len(best)]
+            best, scores = best[new][:k], scores[new][:k]
             seen = radius
             # A vector nearer than the k-th best is unlikely beyond this radius;
             # the squared distance of unit vectors is 2 - 2 cosine.
@@ -124,7 +127,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, confiden
     Every row is indexed, in blocks, and every query searches every block.
     Returns query_id, rank (from 1), vec_id and score, the exact cosine in
     double precision; ties go to the smaller id. A row with the query's own id
-    isn't a candidate, and queries with the same id are one. With fewer than
+    isn't a candidate, repeated rows count once, and queries with the same id are one. With fewer than
     ``k`` candidates, all are returned.
 
     Vectors that are null, zero, or hold null or non-finite components take no
@@ -136,7 +139,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, confiden
 
     data = chosen(rows)
     count, length = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    data = data.where(F.size("vector") == (length or 0))
+    # A repeated row would take several of the k places.
+    data = data.where(F.size("vector") == (length or 0)).dropDuplicates(["id", "vector"])
     asked = chosen(queries).where(F.size("vector") == (length or 0)).dropDuplicates(["id"])
     blocks = max(1, math.ceil(count * (length or 0) / BLOCK_VALUES))
     parts = max(1, math.ceil(asked.count() / QUERY_ROWS))

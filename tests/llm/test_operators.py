@@ -227,6 +227,13 @@ def test_neighbours_find_most_of_the_nearest(spark):
     assert found[(found.query_id == 3) & (found["rank"] == 1)].vec_id.item() == 7
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 6 + [(i, [1.0, float(i)]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_license_notices_survive_edits(spark):
     texts = ["x y z. Released under the MIT License. More.",
              "This work is** licensed under the GNU General Public License, edition 3.",
