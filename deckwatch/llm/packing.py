@@ -8,31 +8,17 @@ become smallest, which keeps a varied stock of gaps for the pieces to come.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from deckwatch.llm.blocks import byte_texts
-
-# How byte-level BPE vocabularies of this family split text before merging.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-END_OF_TEXT = "<|endoftext|>"
-
-
-@lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Tokenizer of a rank file's content; built once per Python worker."""
-    table = {base64.b64decode(token): int(rank)
-             for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table,
-                             special_tokens={END_OF_TEXT: len(table)})
+from deckwatch.llm.tokens import encode, encoder
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
@@ -43,11 +29,11 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
 
 def tokenized_pieces(batches: Iterable[pa.RecordBatch], ranks: bytes, id_column: str,
                      text_column: str, capacity: int, separator: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(ranks).encode_to_numpy
+    encoding = encoder(ranks)
     for batch in batches:
         rows, columns = [], ([], [], [], [])
         for row, text in enumerate(byte_texts(batch, text_column)):
-            ids = np.append(encode(text.decode(), allowed_special="all"), separator).astype("<u4")
+            ids = np.append(encode(encoding, text.decode(), special=True), separator).astype("<u4")
             start = 0
             for piece, length in enumerate(piece_lengths(len(ids), capacity)):
                 rows.append(row)

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from deckwatch.llm.alignment import align_tokenizers
 from deckwatch.llm.html import extract_main_text
 from deckwatch.llm.licenses import license_notices
 from deckwatch.llm.lines import drop_repeated_lines
@@ -19,6 +20,7 @@ from deckwatch.llm.packing import pack_documents
 from deckwatch.llm.quality import quality_verdicts
 from deckwatch.llm.repeats import remove_repeats
 from deckwatch.llm.similar import similar_documents
+from deckwatch.llm.simhash import simhash_documents
 from deckwatch.llm.toxicity import Model, score_toxicity, train_toxicity
 
 # Documents that score this or more count as toxic.
@@ -29,13 +31,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_ranks(folder: str | None = None) -> bytes:
-    """Rank file of the 50k byte-level vocabulary; the folder defaults to TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
-              "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file's content; the folder defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_ranks(folder: str | None = None) -> bytes:
+    """Rank file of the 50k byte-level vocabulary."""
+    return tokenizer_file("byte_bpe_50k.tiktoken", folder)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into sequences of at most 2048 tokens."""
     return pack_documents(table(spark, tables_dir, "documents"), tokenizer_ranks())
@@ -112,3 +118,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash of every document and the components of nearly equal ones."""
+    return simhash_documents(table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the 32k piece vocabulary align in every document."""
+    return align_tokenizers(table(spark, tables_dir, "documents"), tokenizer_ranks(),
+                            tokenizer_file("piece_bpe_32k.model"), digest=True) \
+        .withColumnRenamed("groups", "groups_sha256")
