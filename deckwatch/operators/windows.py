@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwatch.functions.labels import bounded_average, clean_value
+from deckwatch.operators.exact import finished_stats, partial_stats
 
 # Window length of the stored aggregates, in seconds.
 MINUTE = 60
@@ -29,12 +29,6 @@ def window_end(start: Column, length_s: int) -> Column:
     return F.timestamp_micros(F.unix_micros(start) + F.lit(int(length_s) * 1_000_000))
 
 
-def _value_aggs() -> list[Column]:
-    v = clean_value(F.col("value"))
-    return [bounded_average(F.avg(v), F.min(v), F.max(v)).alias("avg_value"),
-            F.min(v).alias("min_value"), F.max(v).alias("max_value")]
-
-
 def window_stats(readings: DataFrame, length_s: int = MINUTE, keys: tuple[str, ...] = (),
                  with_count: bool = False) -> DataFrame:
     """avg/min/max of values per ``keys`` + sensor_type and tumbling window.
@@ -42,17 +36,22 @@ def window_stats(readings: DataFrame, length_s: int = MINUTE, keys: tuple[str, .
     Readings without event time are left out; null and NaN values are
     ignored by the aggregates; empty windows give no row.
     """
-    timed = readings.filter(F.col("ts").isNotNull())
-    start = window_start("ts", length_s)
-    aggs = ([F.count(F.lit(1)).alias("readings")] if with_count else []) + _value_aggs()
-    grouped = (timed.select(start.alias("window_start"), *keys, "sensor_type", "value")
-               .groupBy("window_start", *keys, "sensor_type").agg(*aggs))
+    grouped = finished_stats(window_partials(readings, length_s, keys),
+                             ["window_start", *keys, "sensor_type"])
     return grouped.select("window_start",
                           window_end(F.col("window_start"), length_s).alias("window_end"),
-                          *keys, "sensor_type", *[a for a in (["readings"] if with_count else [])],
+                          *keys, "sensor_type", *(["readings"] if with_count else []),
                           "avg_value", "min_value", "max_value")
 
 
+def window_partials(readings: DataFrame, length_s: int = MINUTE,
+                    keys: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable partial results of :func:`window_stats`."""
+    timed = readings.filter(F.col("ts").isNotNull()).select(
+        window_start("ts", length_s).alias("window_start"), *keys, "sensor_type", "value")
+    return partial_stats(timed, ["window_start", *keys, "sensor_type"])
+
+
 def minute_window_stats(readings: DataFrame) -> DataFrame:
     """The store's aggregate: avg/min/max per sensor type and UTC minute."""
     return window_stats(readings, MINUTE)
@@ -60,11 +59,9 @@ def minute_window_stats(readings: DataFrame) -> DataFrame:
 
 def location_window_stats(readings: DataFrame) -> DataFrame:
     """Hourly aggregates per parking lot, floor and sensor type."""
-    timed = readings.filter(F.col("ts").isNotNull())
-    return (timed.select("parking_lot", "floor", "sensor_type",
-                         F.date_trunc("hour", "ts").alias("hour_start"), "value")
-            .groupBy("parking_lot", "floor", "sensor_type", "hour_start")
-            .agg(F.count(F.lit(1)).alias("readings"), *_value_aggs()))
+    keys = ["parking_lot", "floor", "sensor_type", "hour_start"]
+    timed = readings.filter(F.col("ts").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "ts"))
+    return finished_stats(partial_stats(timed, keys), keys)
 
 
 def event_rate(readings: DataFrame, length_s: int = 1) -> DataFrame:

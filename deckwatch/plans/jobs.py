@@ -8,7 +8,7 @@ session's storage root and return the table as it is after the job.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from deckwatch.operators import readings as rd
 from deckwatch.operators import windows
 from deckwatch.operators.lookups import require_valid_lookups
 from deckwatch.session import materialize, run_folder, use_utc
-from deckwatch.sinks import keyed
+from deckwatch.sinks import keyed, snapshots
 from deckwatch.sources import tables as src
 
 # Stored schemas of the maintained tables (partition column last).
@@ -92,38 +92,44 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 def create_history(stored: DataFrame, path: str) -> None:
     """Create the managed history table from an existing export of it."""
-    keyed.write_new_table(stored.select(*hist.HISTORY_COLUMNS)
-                          .withColumn("window_date", F.to_date("window_start")),
-                          path, partition_by=["window_date"])
+    snapshots.replace(_dated(stored.select(*hist.HISTORY_COLUMNS)), path, "created", "window_date")
+
+
+def _dated(windows_: DataFrame) -> DataFrame:
+    return windows_.withColumn("window_date", F.to_date("window_start"))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.table_rows(spark, path, hist.HISTORY_COLUMNS, HISTORY_TABLE_SCHEMA)
+    return snapshots.read(spark, path, HISTORY_TABLE_SCHEMA).select(*hist.HISTORY_COLUMNS)
 
 
 def upsert_history(computed: DataFrame, path: str, batch_tag: str) -> None:
     """Merge computed aggregates into the history; the newest value per key wins.
 
-    Only the dates the computed rows touch are read and rewritten.
+    Only the dates the computed rows touch are read and rewritten. They change
+    all at once, and doing it again changes nothing.
     """
     spark = computed.sparkSession
-    new = hist.storable(computed).withColumn("window_date", F.to_date("window_start"))
-    stored = keyed.read(spark, path, HISTORY_TABLE_SCHEMA)
-    touched = new.select("window_date").distinct()
-    affected = stored.join(touched, "window_date", "left_semi")
-    merged = (hist.merge(affected.drop("window_date"), new.drop("window_date"))
-              .withColumn("window_date", F.to_date("window_start")))
-    keyed.staged_replace(spark, merged, path, ["window_date"], batch_tag)
+    new = hist.storable(computed)
+    # At most one row for each day that the computed rows touch.
+    touched = F.broadcast(_dated(new).select("window_date").distinct())
+    affected = snapshots.read(spark, path, HISTORY_TABLE_SCHEMA).join(touched, "window_date", "left_semi")
+    snapshots.replace(_dated(hist.merge(affected.select(*hist.HISTORY_COLUMNS), new)), path, batch_tag, "window_date")
 
 
 def backfill_history(computed: DataFrame, path: str, start: datetime, end: datetime,
                      batch_tag: str) -> None:
-    """Replace every stored row of [start, end) with the recomputed rows."""
+    """Replace every stored row of [start, end) with the recomputed rows.
+
+    Only the dates of that range are read and rewritten.
+    """
     spark = computed.sparkSession
-    stored = keyed.read(spark, path, HISTORY_TABLE_SCHEMA).drop("window_date")
-    rebuilt = (hist.backfill(stored, computed, start, end)
-               .withColumn("window_date", F.to_date("window_start")))
-    keyed.staged_rewrite(spark, rebuilt, path, ["window_date"], batch_tag)
+    first, last = start.date(), (end - timedelta(microseconds=1)).date()
+    inside = F.col("window_date").between(F.lit(first), F.lit(last))
+    stored = snapshots.read(spark, path, HISTORY_TABLE_SCHEMA).filter(inside).select(*hist.HISTORY_COLUMNS)
+    days = [str(first + timedelta(days=i)) for i in range((last - first).days + 1)]
+    snapshots.replace(_dated(hist.backfill(stored, computed, start, end)), path, batch_tag, "window_date",
+                      emptied=days)
 
 
 # -- named jobs -------------------------------------------------------------

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwatch.functions.decode import READING_COLUMNS
 from deckwatch.operators import monitor as mon
 from deckwatch.plans import jobs as tables
 from deckwatch.session import run_folder, use_utc
@@ -35,20 +34,22 @@ def stream_window_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_window_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minute aggregates with a one-minute watermark; late readings dropped."""
+    """Minute aggregates with a one-minute watermark; late readings dropped.
+
+    Changed windows are upserted into a copy of the history, too.
+    """
     raw, folder = _start(spark, tables_dir, "stream_window_update")
-    sj.watermark_windows(raw, folder + "/state", folder + "/checkpoint")
-    return sj.read_windows(spark, folder + "/state")
+    tables.create_history(src.history(spark, tables_dir), folder + "/history")
+    sj.watermark_windows(raw, folder + "/windows", folder + "/checkpoint", history_path=folder + "/history")
+    return sj.read_windows(spark, folder + "/windows")
 
 
 def stream_window_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute aggregates emitted once, final, when the watermark passes them."""
     raw, folder = _start(spark, tables_dir, "stream_window_final")
-    sj.watermark_windows(raw, folder + "/state", folder + "/checkpoint",
+    sj.watermark_windows(raw, folder + "/windows", folder + "/checkpoint",
                          final_path=folder + "/final")
-    return keyed.table_rows(spark, folder + "/final",
-                            ["window_start", "window_end", "sensor_type", "avg_value",
-                             "min_value", "max_value"], sj.FINAL_SCHEMA)
+    return keyed.table_rows(spark, folder + "/final", sj.WINDOW_COLUMNS, sj.WINDOW_SCHEMA)
 
 
 def minute_aggregates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +125,8 @@ def stream_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with producer retries within ten minutes of arrival dropped."""
     raw, folder = _start(spark, tables_dir, "stream_dedup")
-    sj.drop_retries(raw, folder + "/kept", folder + "/state", folder + "/checkpoint")
-    return keyed.table_rows(spark, folder + "/kept", READING_COLUMNS,
-                            tables.READINGS_TABLE_SCHEMA.rsplit(", ", 1)[0])
+    sj.drop_retries(raw, folder + "/kept", folder + "/checkpoint")
+    return sj.read_kept(spark, folder + "/kept")
 
 
 def stream_threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def stream_event_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MERGED_SCHEMA = ("event_id BIGINT, ts TIMESTAMP, sensor_id STRING, sensor_type STRING, "
                  "value DOUBLE, parking_lot STRING, floor STRING, section STRING, unit STRING, "
-                 "manual BOOLEAN")
+                 "manual BOOLEAN, event_date DATE")
 
 
 def stream_override_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,4 +165,4 @@ def stream_override_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     sj.override_merge(raw, ov, src.catalog(spark, tables_dir), folder + "/merged",
                       folder + "/checkpoint")
     return keyed.table_rows(spark, folder + "/merged",
-                            [c.split()[0] for c in MERGED_SCHEMA.split(", ")], MERGED_SCHEMA)
+                            [c.split()[0] for c in MERGED_SCHEMA.split(", ")[:-1]], MERGED_SCHEMA)

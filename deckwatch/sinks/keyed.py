@@ -59,6 +59,8 @@ def overlapping(stored: DataFrame, new: DataFrame, partition_by: list[str]) -> D
 
     The bounds are literals, so the scan lists and reads no other partition.
     """
+    if not partition_by:
+        return stored
     ends = new.agg(*(end(c).alias(f"{end.__name__}_{c}") for c in partition_by
                      for end in (F.min, F.max))).first()
     for c in partition_by:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,13 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deckwatch.functions import labels
 from deckwatch.functions.decode import READING_COLUMNS
-from deckwatch.operators import alarms as al
+from deckwatch.operators import alarms as al, exact, offsets
 from deckwatch.operators import readings as rd
 from deckwatch.operators import series
 from deckwatch.operators.lookups import catalog_lookup, rules_lookup
-from deckwatch.operators.windows import MINUTE, window_start
+from deckwatch.operators.windows import MINUTE, window_end, window_partials, window_start
 from deckwatch.plans import jobs as tables
-from deckwatch.sinks import keyed
+from deckwatch.session import materialize
+from deckwatch.sinks import keyed, snapshots
 
 # Arrival window within which an identical payload counts as a producer retry.
 RETRY_WINDOW_S = 600
@@ -97,56 +100,111 @@ def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     each_batch(raw, non_empty(step), checkpoint, trigger)
 
 
-def parsed_stream(raw: DataFrame, keep_payload_hash: bool = False) -> DataFrame:
-    """Parsed messages of a stream, one row per msg_id.
+@dataclass
+class Batch:
+    """One micro-batch: its messages, a tag that names it for good, and its query's state folder."""
 
-    The parse runs where the source partitions are read and only parsed
-    columns reach the de-duplication's shuffle; filters on ``reason`` stay
-    above the de-duplication, so each payload is parsed once. Every id seen is
-    kept as state, because a partition read slowly may deliver new messages
-    any time after the others.
-    """
-    return rd.parse_messages(raw, keep_payload_hash).dropDuplicates(["msg_id"])
+    parsed: DataFrame
+    tag: str
+    state: str
 
+    @property
+    def readings(self) -> DataFrame:
+        return self.parsed.filter(F.col("reason").isNull())
 
-def decoded_stream(raw: DataFrame) -> DataFrame:
-    """Decoded readings of a message stream."""
-    return parsed_stream(raw).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    @property
+    def rejects(self) -> DataFrame:
+        return self.parsed.filter(F.col("reason").isNotNull())
 
+    def update(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+               partition_by: str | None = None) -> str:
+        """Replace a state table (or the partitions that ``merge`` returns) once per batch."""
+        spark, path = self.parsed.sparkSession, f"{self.state}/{name}"
+        if snapshots.last_tag(spark, path) != self.tag:
+            snapshots.replace(merge(snapshots.read(spark, path, schema)), path, self.tag, partition_by)
+        return path
 
-def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_new_table(batch, path)
-    return write
 
+def each_message_once(raw: DataFrame, fn: Callable[[Batch], None], checkpoint: str,
+                      trigger: dict | None = None, keep_payload_hash: bool = False) -> None:
+    """Feed every message of the topic to ``fn`` exactly once, in micro-batches.
 
-def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
-    """Names one batch of one stream for good: batch numbers restart with a new checkpoint."""
-    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-    return f"{query}-{batch_id}"
+    A message landed again in a later batch is dropped, however late and in
+    whatever order files arrive. What was taken is kept as ranges of offsets, so
+    this state grows with the gaps in the topic and not with its messages. A
+    batch replayed after a crash gets the same messages again; state changed
+    through :meth:`Batch.update` then stays as it is.
+    """
+    names: list[str] = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Batch numbers restart with a new checkpoint; the query's id doesn't.
+        names[:] = names or [json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]]
+        tag, state = f"{names[0]}-{batch_id}", f"{checkpoint}-state/{names[0]}"
+        if snapshots.last_tag(spark, f"{state}/taken") == tag:
+            return
+        taken = snapshots.read(spark, f"{state}/taken", offsets.RANGE_SCHEMA)
+        parsed = offsets.not_taken(rd.messages_once(batch, keep_payload_hash), taken).persist()
+        try:
+            fn(Batch(parsed, tag, state))
+            snapshots.replace(offsets.with_taken(taken, parsed), f"{state}/taken", tag)
+        finally:
+            parsed.unpersist()
+
+    each_batch(raw, non_empty(step), checkpoint, trigger)
 
 
 # -- minute aggregates ------------------------------------------------------
 
-def _minute_aggs(readings: DataFrame) -> DataFrame:
-    v = labels.clean_value(F.col("value"))
-    grouped = (readings.filter(F.col("ts").isNotNull())
-               .groupBy(F.window("ts", "1 minute").alias("w"), "sensor_type")
-               .agg(labels.bounded_average(F.avg(v), F.min(v), F.max(v)).alias("avg_value"),
-                    F.min(v).alias("min_value"), F.max(v).alias("max_value")))
-    return grouped.select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "sensor_type", "avg_value",
-                          "min_value", "max_value")
+SUMS_SCHEMA = f"window_start TIMESTAMP, sensor_type STRING, {exact.PARTIAL_SCHEMA}, window_date DATE"
+MARK_SCHEMA = "max_ts TIMESTAMP"
+WINDOW_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sensor_type STRING, "
+                 "avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE, window_date DATE")
+WINDOW_COLUMNS = ["window_start", "window_end", "sensor_type", "avg_value", "min_value", "max_value"]
+WINDOW_KEYS = ["window_start", "sensor_type"]
+
+
+def add_to_windows(batch: Batch, readings: DataFrame) -> DataFrame:
+    """Add readings to the query's partial sums per minute; returns the windows they changed.
+
+    Only the dates that the readings touch are read and written.
+    """
+    new = window_partials(readings).withColumn("window_date", F.to_date("window_start")).persist()
+    try:
+        dates = new.select("window_date").distinct()
+
+        def merge(stored: DataFrame) -> DataFrame:
+            touched = stored.join(F.broadcast(dates), "window_date", "left_semi")
+            return exact.merge_stats(touched.unionByName(new), [*WINDOW_KEYS, "window_date"])
+
+        path = batch.update("sums", SUMS_SCHEMA, merge, "window_date")
+        sums = snapshots.read(readings.sparkSession, path, SUMS_SCHEMA)
+        keys = new.select(*(F.col(c).alias(f"_{c}") for c in ["window_date", *WINDOW_KEYS])).distinct()
+        same = [sums[c].eqNullSafe(keys[f"_{c}"]) for c in ["window_date", *WINDOW_KEYS]]
+        return materialize(window_rows(sums.join(keys, same, "left_semi")))
+    finally:
+        new.unpersist()
+
+
+def window_rows(sums: DataFrame) -> DataFrame:
+    """Window aggregates from their partial sums."""
+    done = exact.finished_stats(sums, WINDOW_KEYS)
+    return done.withColumn("window_end", window_end(F.col("window_start"), MINUTE)).select(*WINDOW_COLUMNS)
 
 
 def window_complete(raw: DataFrame, snapshot_path: str, checkpoint: str,
                     trigger: dict | None = None) -> None:
-    """Minute aggregates in complete mode: every trigger rewrites every window.
+    """Minute aggregates re-emitted in full: every trigger rewrites every window.
 
     Late readings always revise their window (no watermark on event time).
     """
-    each_batch(_minute_aggs(decoded_stream(raw)), _snapshot_writer(snapshot_path), checkpoint,
-               trigger, mode="complete")
+    def write(batch: Batch) -> None:
+        add_to_windows(batch, batch.readings)
+        sums = snapshots.read(batch.parsed.sparkSession, f"{batch.state}/sums", SUMS_SCHEMA)
+        keyed.write_new_table(window_rows(sums), snapshot_path)
+
+    each_message_once(raw, write, checkpoint, trigger)
 
 
 def minute_aggregates(raw: DataFrame, history: str | Callable[[DataFrame, str], None],
@@ -154,131 +212,85 @@ def minute_aggregates(raw: DataFrame, history: str | Callable[[DataFrame, str],
                       quarantine_path: str | None = None) -> None:
     """The aggregate job: upsert changed minute windows into the history.
 
-    Update mode emits only the windows a batch changed, with their totals so
-    far, so late readings still revise their window. ``history`` is the path
-    of the history table, or a function that upserts a batch into another
-    store; it gets the rows and a tag that names the batch for good, and may
-    see a batch twice after a crash. With ``quarantine_path``, a second query
-    with a checkpoint beside the first stores the messages that can't be decoded.
+    Each batch passes on the windows it changed, with their totals so far, so
+    late readings still revise their window. ``history`` is the path of the
+    history table, or a function that upserts a batch into another store; it
+    gets the rows and a tag that names the batch for good, and may see a batch
+    twice after a crash. ``quarantine_path`` stores the messages that can't be
+    decoded.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch.sparkSession, checkpoint, batch_id)
+    def upsert(batch: Batch) -> None:
+        changed = add_to_windows(batch, batch.readings)
         if callable(history):
-            history(batch, tag)
+            history(changed, batch.tag)
         else:
-            tables.upsert_history(batch, history, tag)
+            tables.upsert_history(changed, history, batch.tag)
+        if quarantine_path:
+            tables.store_rejects(batch.rejects, quarantine_path)
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        tables.store_rejects(rd.rejected_messages(batch), quarantine_path)
-
-    queries = [start(_minute_aggs(decoded_stream(raw)).writeStream.outputMode("update")
-                     .foreachBatch(non_empty(upsert)), checkpoint, trigger)]
-    if quarantine_path:
-        queries.append(start(raw.writeStream.foreachBatch(quarantine),
-                             f"{checkpoint}-quarantine", trigger))
-    wait(*queries)
+    each_message_once(raw, upsert, checkpoint, trigger)
 
 
 # -- bounded lateness -------------------------------------------------------
 
-WINDOW_STATE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sensor_type STRING, "
-                       "value_sum DOUBLE, value_n BIGINT, min_value DOUBLE, max_value DOUBLE, "
-                       "window_date DATE")
-MARKS_SCHEMA = "batch_id BIGINT, max_ts TIMESTAMP"
-FINAL_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sensor_type STRING, "
-                "avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE")
-
-
-def window_rows(state: DataFrame) -> DataFrame:
-    """Window aggregates from the partial sums kept in the window state."""
-    return state.select("window_start", "window_end", "sensor_type",
-                        (F.col("value_sum") / F.col("value_n")).alias("avg_value"),
-                        "min_value", "max_value")
-
-
 def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
                       delay_s: int = series.WATERMARK_DELAY_S, final_path: str | None = None,
-                      trigger: dict | None = None) -> None:
+                      history_path: str | None = None, trigger: dict | None = None) -> None:
     """Minute aggregates with a per-reading watermark; late readings dropped.
 
     A reading meets the largest ts of all readings that arrived before it,
     minus ``delay_s``, exactly as if each message were its own micro-batch
     (Spark's own watermark only moves between micro-batches). Within a batch
     the watermark is computed by :func:`deckwatch.operators.series.with_watermark`;
-    the largest ts of earlier batches is kept in ``<folder>/marks``. Window
-    partial sums live in ``<folder>/windows``, merged per batch. With
-    ``final_path``, windows are appended there once the watermark passes
-    their end (append semantics: each window emitted once, final).
-    """
-    state_path = f"{folder}/windows"
-    marks_path = f"{folder}/marks"
+    the largest ts of earlier batches is kept as state.
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        # The stream already holds one row per msg_id.
-        spark = batch.sparkSession
-        readings = batch
-        marks = keyed.table_rows(spark, marks_path, ["batch_id", "max_ts"], MARKS_SCHEMA)
-        prior = marks.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).scalar()
-        marked = series.with_watermark(readings, delay_s, prior_max_ts=prior)
-        kept = marked.filter(F.col("watermark").isNull() | (F.col("ts") > F.col("watermark")))
-        v = labels.clean_value(F.col("value"))
-        start = window_start("ts", MINUTE)
-        partial = (kept.select(start.alias("window_start"), "sensor_type", v.alias("v"))
-                   .groupBy("window_start", "sensor_type")
-                   .agg(F.sum("v").alias("value_sum"), F.count("v").alias("value_n"),
-                        F.min("v").alias("min_value"), F.max("v").alias("max_value")))
-        partial = partial.select(
-            "window_start",
-            F.timestamp_micros(F.unix_micros("window_start") + F.lit(MINUTE * 1_000_000))
-            .alias("window_end"), "sensor_type", "value_sum", "value_n", "min_value",
-            "max_value", F.to_date("window_start").alias("window_date"))
-        stored = keyed.table_rows(spark, state_path, [c.split()[0] for c in
-                                                      WINDOW_STATE_SCHEMA.split(", ")],
-                                  WINDOW_STATE_SCHEMA)
-        touched = partial.select("window_date").distinct()
-        merged = (stored.join(touched, "window_date", "left_semi").unionByName(partial)
-                  .groupBy("window_start", "window_end", "sensor_type", "window_date")
-                  .agg(F.sum("value_sum").alias("value_sum"),
-                       F.sum("value_n").alias("value_n"),
-                       F.min("min_value").alias("min_value"),
-                       F.max("max_value").alias("max_value")))
-        keyed.staged_replace(spark, merged.select(*[c.split()[0] for c in
-                                                    WINDOW_STATE_SCHEMA.split(", ")]),
-                             state_path, ["window_date"],
-                             batch_tag(batch.sparkSession, checkpoint, batch_id))
-        batch_max = readings.agg(F.max("ts")).scalar()
-        keyed.insert_new(
-            spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                  F.greatest(prior, batch_max).alias("max_ts")),
-            marks_path, ["batch_id"])
-        if final_path is not None:
-            mark = F.timestamp_micros(
-                F.unix_micros(F.greatest(prior, batch_max)) - F.lit(delay_s * 1_000_000))
-            state = keyed.read(spark, state_path, WINDOW_STATE_SCHEMA)
-            done = window_rows(state.filter(F.col("window_end") <= mark))
-            keyed.insert_new(done, final_path, ["sensor_type", "window_start"])
-
-    each_batch(decoded_stream(raw), non_empty(step), checkpoint, trigger)
+    Changed windows are upserted into ``folder`` and, with ``history_path``,
+    into that history table. With ``final_path``, windows are appended there
+    once the watermark passes their end (each window emitted once, final).
+    """
+    def step(batch: Batch) -> None:
+        spark = batch.parsed.sparkSession
+        marks = f"{batch.state}/marks"
+        prior = None
+        if snapshots.last_tag(spark, marks) != batch.tag:
+            prior = snapshots.read(spark, marks, MARK_SCHEMA).agg(F.max("max_ts")).first()[0]
+            kept = series.with_watermark(batch.readings, delay_s, prior_max_ts=F.lit(prior).cast("timestamp"))
+            kept = kept.filter(F.col("watermark").isNull() | (F.col("ts") > F.col("watermark")))
+            changed = add_to_windows(batch, kept)
+            store_windows(changed, folder, batch.tag)
+            if history_path:
+                tables.upsert_history(changed, history_path, batch.tag)
+        newest = batch.readings.agg(F.max("ts")).first()[0]
+        mark = max((t for t in (prior, newest) if t is not None), default=None)
+        if final_path is not None and mark is not None:
+            # Older windows were emitted when an earlier batch moved the watermark past them.
+            done = read_windows(spark, folder).filter(F.col("window_end") <= F.lit(mark - timedelta(seconds=delay_s)))
+            if prior is not None:
+                done = done.filter(F.col("window_end") > F.lit(prior - timedelta(seconds=delay_s)))
+            keyed.insert_new(done.withColumn("window_date", F.to_date("window_start")), final_path, WINDOW_KEYS,
+                             partition_by=["window_date"])
+        batch.update("marks", MARK_SCHEMA, lambda _: spark.createDataFrame([(mark,)], MARK_SCHEMA))
+
+    each_message_once(raw, step, checkpoint, trigger)
+
+
+def store_windows(changed: DataFrame, path: str, tag: str) -> None:
+    """Upsert windows into a table partitioned by date."""
+    spark = changed.sparkSession
+    new = changed.withColumn("window_date", F.to_date("window_start"))
+    stored = snapshots.read(spark, path, WINDOW_SCHEMA).join(
+        F.broadcast(new.select("window_date").distinct()), "window_date", "left_semi")
+    keys = changed.select(*(F.col(c).alias(f"_{c}") for c in WINDOW_KEYS))
+    same = [stored[c].eqNullSafe(keys[f"_{c}"]) for c in WINDOW_KEYS]
+    snapshots.replace(stored.join(keys, same, "left_anti").unionByName(new), path, tag, "window_date")
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:
-    state = keyed.table_rows(spark, f"{folder}/windows",
-                             [c.split()[0] for c in WINDOW_STATE_SCHEMA.split(", ")],
-                             WINDOW_STATE_SCHEMA)
-    return window_rows(state)
+    return snapshots.read(spark, folder, WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
 
 
 # -- keyed appends ------------------------------------------------------------
 
-def append_keyed(df: DataFrame, path: str, keys: list[str], checkpoint: str,
-                 partition_by: list[str] | None = None, trigger: dict | None = None) -> None:
-    """Append each batch's rows whose key is not stored yet (replay-safe)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.insert_new(batch.dropDuplicates(keys), path, keys, partition_by)
-
-    each_batch(df, write, checkpoint, trigger)
-
-
 def threshold_alarm_stream(raw: DataFrame, rules: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> None:
     """Append threshold alarms to the alarms table as readings stream in."""
@@ -354,202 +366,174 @@ def live_monitor_tally(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- running state ------------------------------------------------------------
 
-def monitor_counters(raw: DataFrame, rules: DataFrame, snapshot_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> None:
-    """Running monitor counters as one complete-mode global aggregate.
-
-    Distinct types are kept as a set (exact, no expiry), which streaming
-    supports where a distinct count does not.
-    """
-    readings = decoded_stream(raw).join(rules_lookup(rules), "sensor_type", "left")
-    v = F.col("value") * F.col("direction")
-    number = labels.is_number(F.col("value")) & F.col("direction").isNotNull()
-    alarm = number & ((v >= F.col("critical") * F.col("direction"))
-                      | (v >= F.col("warning") * F.col("direction")))
-    counters = readings.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.size(F.collect_set("sensor_type")).cast("bigint").alias("active_types"),
-        F.max("broker_ts").alias("last_event_ts"),
-        F.count_if(alarm).alias("total_alarms"),
-        F.max(F.when(alarm, F.col("broker_ts"))).alias("last_alarm_ts"))
-    each_batch(counters, _snapshot_writer(snapshot_path), checkpoint, trigger, mode="complete")
+COUNTER_SCHEMA = ("sensor_type STRING, events BIGINT, last_event_ts TIMESTAMP, alarms BIGINT, "
+                  "last_alarm_ts TIMESTAMP")
 
 
-SUMMARY_SCHEMA = ("total_events BIGINT, active_types BIGINT, last_event_ts TIMESTAMP, "
-                  "total_alarms BIGINT, last_alarm_ts TIMESTAMP")
+def monitor_counters(raw: DataFrame, rules: DataFrame, snapshot_path: str, checkpoint: str,
+                     trigger: dict | None = None) -> None:
+    """Running monitor counters, kept as one row per sensor type (exact, no expiry)."""
+    lookup = rules_lookup(rules)
+
+    def count(batch: Batch) -> None:
+        v = F.col("value") * F.col("direction")
+        number = labels.is_number(F.col("value")) & F.col("direction").isNotNull()
+        alarm = number & ((v >= F.col("critical") * F.col("direction"))
+                          | (v >= F.col("warning") * F.col("direction")))
+        new = batch.readings.join(lookup, "sensor_type", "left").groupBy("sensor_type").agg(
+            F.count(F.lit(1)).alias("events"), F.max("broker_ts").alias("last_event_ts"),
+            F.count_if(alarm).alias("alarms"),
+            F.max(F.when(alarm, F.col("broker_ts"))).alias("last_alarm_ts"))
+        path = batch.update("counters", COUNTER_SCHEMA, lambda stored: stored.unionByName(new).groupBy(
+            "sensor_type").agg(F.sum("events").alias("events"), F.max("last_event_ts").alias("last_event_ts"),
+                               F.sum("alarms").alias("alarms"), F.max("last_alarm_ts").alias("last_alarm_ts")))
+        snapshots.replace(snapshots.read(batch.parsed.sparkSession, path, COUNTER_SCHEMA), snapshot_path, batch.tag)
+
+    each_message_once(raw, count, checkpoint, trigger)
 
 
 def read_monitor_counters(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    if keyed.exists(spark, snapshot_path):
-        return keyed.read(spark, snapshot_path)
-    return spark.createDataFrame([(0, 0, None, 0, None)], SUMMARY_SCHEMA)
-
-
-def latest_value_state(raw: DataFrame, catalog: DataFrame, snapshot_path: str,
-                       checkpoint: str, trigger: dict | None = None) -> None:
-    """Latest candidate per catalog type by (ts, msg_id), kept as running state."""
-    known = decoded_stream(raw).join(catalog_lookup(catalog).select("sensor_type"),
-                                     "sensor_type", "left_semi")
-    cand = known.filter(F.col("ts").isNotNull() & labels.is_number(F.col("value")))
-    latest = cand.groupBy("sensor_type").agg(
-        F.max_by(F.struct("value", "ts", "msg_id"), F.struct("ts", "msg_id")).alias("r"))
-    each_batch(latest.select("sensor_type", "r.value", "r.ts", "r.msg_id"),
-               _snapshot_writer(snapshot_path), checkpoint, trigger, mode="complete")
+    """One row of counters over all sensor types, zeros before any reading."""
+    return snapshots.read(spark, snapshot_path, COUNTER_SCHEMA).agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        F.count("sensor_type").alias("active_types"), F.max("last_event_ts").alias("last_event_ts"),
+        F.coalesce(F.sum("alarms"), F.lit(0)).alias("total_alarms"),
+        F.max("last_alarm_ts").alias("last_alarm_ts"))
 
 
 LATEST_SCHEMA = "sensor_type STRING, value DOUBLE, ts TIMESTAMP, msg_id BIGINT"
+LATEST_COLUMNS = ["sensor_type", "msg_id", "ts", "value"]
+TAIL_SCHEMA = "sensor_type STRING, pos INT, msg_id BIGINT, ts TIMESTAMP, value DOUBLE"
 
 
-def read_latest_state(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return keyed.table_rows(spark, snapshot_path, ["sensor_type", "value", "ts", "msg_id"],
-                            LATEST_SCHEMA)
+def newest_per_type(raw: DataFrame, catalog: DataFrame, path: str, checkpoint: str, n: int,
+                    numbers_only: bool = False, trigger: dict | None = None) -> None:
+    """Per-type buffer of the ``n`` newest readings by (ts, msg_id).
 
+    Each batch keeps its own newest ``n`` per type (a partial group limit, so a
+    busy type costs at most ``n`` rows per task) and merges them with the
+    buffer. A late reading enters only when it ranks among the newest ``n``.
+    """
+    known = catalog_lookup(catalog).select("sensor_type")
+    newest = Window.partitionBy("sensor_type").orderBy(F.col("ts").desc(), F.col("msg_id").desc())
 
-TAIL_SCHEMA = "sensor_type STRING, pos INT, msg_id BIGINT, ts TIMESTAMP, value DOUBLE"
+    def merge(batch: Batch) -> None:
+        rows = batch.readings.join(known, "sensor_type", "left_semi").filter(F.col("ts").isNotNull())
+        if numbers_only:
+            rows = rows.filter(labels.is_number(F.col("value")))
+        buffer = batch.update("newest", TAIL_SCHEMA, lambda stored: rows.select(*LATEST_COLUMNS).unionByName(
+            stored.select(*LATEST_COLUMNS)).withColumn("pos", F.row_number().over(newest))
+            .filter(F.col("pos") <= int(n)).select("sensor_type", "pos", "msg_id", "ts", "value"))
+        snapshots.replace(snapshots.read(batch.parsed.sparkSession, buffer, TAIL_SCHEMA), path, batch.tag)
 
+    each_message_once(raw, merge, checkpoint, trigger)
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, p = keyed.fs_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and keyed.exists(spark, f"{folder}/{name}"):
-            out.append(int(name[2:]))
-    return sorted(out)
 
+def latest_value_state(raw: DataFrame, catalog: DataFrame, snapshot_path: str,
+                       checkpoint: str, trigger: dict | None = None) -> None:
+    """Latest numeric reading per catalog type by (ts, msg_id), kept as running state."""
+    newest_per_type(raw, catalog, snapshot_path, checkpoint, 1, numbers_only=True, trigger=trigger)
 
-def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
-    found = [v for v in _versions(spark, folder) if below is None or v < below]
-    return f"{folder}/v={found[-1]}" if found else None
+
+def read_latest_state(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    return snapshots.read(spark, snapshot_path, TAIL_SCHEMA).select("sensor_type", "value", "ts", "msg_id")
 
 
 def series_tail_state(raw: DataFrame, catalog: DataFrame, folder: str, checkpoint: str,
                       n: int = 20, trigger: dict | None = None) -> None:
-    """Per-type buffer of the ``n`` newest readings by (ts, msg_id).
-
-    Each batch keeps its own newest ``n`` per type (a partial group limit,
-    so a busy type costs at most ``n`` rows per task), merges them with the
-    previous buffer and writes the new buffer as version ``v=<batch_id>``.
-    A late reading enters only when it ranks among the newest ``n``.
-    """
-    known = decoded_stream(raw).join(catalog_lookup(catalog).select("sensor_type"),
-                                     "sensor_type", "left_semi")
-    cols = ["sensor_type", "msg_id", "ts", "value"]
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.filter(F.col("ts").isNotNull()).select(*cols)
-        prev = latest_version(spark, folder, below=batch_id)
-        if prev is not None:
-            rows = rows.unionByName(keyed.read(spark, prev, TAIL_SCHEMA).select(*cols))
-        w = Window.partitionBy("sensor_type").orderBy(F.col("ts").desc(),
-                                                      F.col("msg_id").desc())
-        top = (rows.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= int(n))
-               .select("sensor_type", F.col("pos").cast("int").alias("pos"), "msg_id", "ts",
-                       "value"))
-        target = f"{folder}/v={batch_id}"
-        if not keyed.complete(spark, target):
-            keyed.write_new_table(top, target)
-
-    each_batch(known, non_empty(step), checkpoint, trigger)
+    """The ``n`` newest readings of each catalog type, for live charts."""
+    newest_per_type(raw, catalog, folder, checkpoint, n, trigger=trigger)
 
 
 def read_series_tail(spark: SparkSession, folder: str) -> DataFrame:
-    path = latest_version(spark, folder)
-    if path is None:
-        return spark.createDataFrame([], TAIL_SCHEMA)
-    return keyed.read(spark, path, TAIL_SCHEMA)
+    return snapshots.read(spark, folder, TAIL_SCHEMA)
 
 
-RETRY_STATE_SCHEMA = "payload_hash STRING, last_broker_ts TIMESTAMP, bucket BIGINT, batch_id BIGINT"
+ARRIVAL_SCHEMA = "payload_hash STRING, msg_id BIGINT, broker_ts TIMESTAMP, bucket BIGINT"
 
 
-def drop_retries(raw: DataFrame, out_path: str, folder: str, checkpoint: str,
+def drop_retries(raw: DataFrame, out_path: str, checkpoint: str,
                  window_s: int = RETRY_WINDOW_S, trigger: dict | None = None) -> None:
-    """Drop producer retries: a payload seen within ``window_s`` of arrival before.
-
-    A message is dropped when the previous message with the same payload
-    (by SHA-256) arrived at most ``window_s`` earlier; dropped messages still
-    count as the previous occurrence of the next one.
-
-    State is append-only: each batch writes the last arrival time of each
-    payload it saw into partitions ``bucket`` (arrival time in windows of
-    ``window_s``) and ``batch_id``. A batch reads only the buckets that can
-    hold an occurrence within ``window_s`` of its first arrival, so the
-    lookup is pruned to about two buckets however long the stream runs, and
-    a replayed batch overwrites exactly its own partitions.
+    """Drop producer retries: a payload that arrived within ``window_s`` before.
+
+    A message is a retry when the previous message with the same payload (by
+    SHA-256) arrived at most ``window_s`` earlier; retries still count as the
+    previous arrival of the next one.
+
+    ``out_path/readings`` gets every message and ``out_path/retries`` the ids to
+    leave out; :func:`read_kept` joins them. So a message read late, from a slow
+    topic partition, can still turn a stored one into a retry. Arrivals are kept
+    in buckets of ``window_s``. A batch reads and writes only those within
+    ``window_s`` of its own, however long the stream runs.
     """
-    parsed = parsed_stream(raw, keep_payload_hash=True)
-    decoded = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS, "payload_hash")
     window_us = int(window_s) * 1_000_000
+    bucket = F.floor(F.unix_micros("broker_ts") / F.lit(window_us)).cast("bigint")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        # The stream already holds one row per msg_id.
-        spark = batch.sparkSession
-        w = Window.partitionBy("payload_hash").orderBy("broker_ts", "msg_id")
-        rows = batch.withColumn("prev_bt", F.lag("broker_ts").over(w))
-        first_arrival = batch.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
-        if keyed.exists(spark, folder):
-            lowest = (first_arrival - window_us) // window_us
-            earlier = (keyed.read(spark, folder, RETRY_STATE_SCHEMA)
-                       .filter((F.col("bucket") >= F.lit(lowest))
-                               & (F.col("batch_id") < F.lit(batch_id)))
-                       .groupBy("payload_hash")
-                       .agg(F.max("last_broker_ts").alias("last_broker_ts")))
-            rows = rows.join(earlier, "payload_hash", "left").withColumn(
-                "prev_bt", F.coalesce("prev_bt", "last_broker_ts")).drop("last_broker_ts")
-        gap = F.unix_micros("broker_ts") - F.unix_micros("prev_bt")
-        retry = F.col("prev_bt").isNotNull() & gap.between(0, window_us)
-        keyed.insert_new(rows.filter(~retry).select(*READING_COLUMNS), out_path, ["msg_id"])
-        seen = (batch.groupBy("payload_hash").agg(F.max("broker_ts").alias("last_broker_ts"))
-                .withColumn("bucket", F.floor(F.unix_micros("last_broker_ts") / F.lit(window_us))
-                            .cast("bigint"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        keyed.replace_partitions(seen, folder, ["bucket", "batch_id"])
-
-    each_batch(decoded, non_empty(step), checkpoint, trigger)
+    def step(batch: Batch) -> None:
+        new = batch.readings.select("payload_hash", "msg_id", "broker_ts", bucket.alias("bucket"))
+        touched = new.select("bucket").distinct()
 
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.join(F.broadcast(touched), "bucket", "left_semi").unionByName(new)
 
-def arrival_rate(raw: DataFrame, path: str, checkpoint: str, length_s: int = 1,
-                 trigger: dict | None = None) -> None:
-    """Events per arrival window, kept as a change log of (window, batch) rows.
+        path = batch.update("arrivals", ARRIVAL_SCHEMA, merge, "bucket")
+        near = touched.select(F.explode(F.array(*(F.col("bucket") + i for i in (-1, 0, 1)))).alias("bucket")).distinct()
+        arrivals = snapshots.read(batch.parsed.sparkSession, path, ARRIVAL_SCHEMA) \
+            .join(F.broadcast(near), "bucket", "left_semi")
+        before = F.lag("broker_ts").over(Window.partitionBy("payload_hash").orderBy("broker_ts", "msg_id"))
+        gap = F.unix_micros("broker_ts") - F.unix_micros(before)
+        retries = arrivals.withColumn("gap", gap).filter(F.col("gap") <= window_us)
+        tables.store_by_arrival(batch.readings, f"{out_path}/readings", "msg_id", READING_COLUMNS)
+        tables.store_by_arrival(retries, f"{out_path}/retries", "msg_id", ["msg_id"])
 
-    Update mode emits each changed window, and the latest row per window is its
-    count, however far behind the others a topic partition is read.
-    """
-    counts = (decoded_stream(raw)
-              .groupBy(F.window("broker_ts", f"{int(length_s)} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("events")))
-    changes = counts.select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "events")
+    each_message_once(raw, step, checkpoint, trigger, keep_payload_hash=True)
+
+
+def read_kept(spark: SparkSession, out_path: str) -> DataFrame:
+    """Readings without the producer retries."""
+    dated = f"{tables.READINGS_TABLE_SCHEMA.rsplit(', ', 1)[0]}, arrival_date DATE"
+    readings = keyed.table_rows(spark, f"{out_path}/readings", [*READING_COLUMNS, "arrival_date"], dated)
+    retries = keyed.table_rows(spark, f"{out_path}/retries", ["msg_id", "arrival_date"],
+                               "msg_id BIGINT, arrival_date DATE")
+    return readings.join(retries, ["msg_id", "arrival_date"], "left_anti").select(*READING_COLUMNS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.insert_new(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path,
-                         ["window_start", "batch_id"])
 
-    each_batch(changes, write, checkpoint, trigger, mode="update")
+RATE_SCHEMA = "window_start TIMESTAMP, events BIGINT, arrival_date DATE"
 
 
-RATE_LOG_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT, batch_id BIGINT"
+def arrival_rate(raw: DataFrame, path: str, checkpoint: str, length_s: int = 1,
+                 trigger: dict | None = None) -> None:
+    """Events per arrival window, however far behind the others a topic partition is read."""
+    def count(batch: Batch) -> None:
+        new = (batch.readings.select(window_start("broker_ts", length_s).alias("window_start"))
+               .groupBy("window_start").agg(F.count(F.lit(1)).alias("events"))
+               .withColumn("arrival_date", F.to_date("window_start")))
+        dates = F.broadcast(new.select("arrival_date").distinct())
+        state = batch.update("counts", RATE_SCHEMA, lambda stored: stored.join(
+            dates, "arrival_date", "left_semi").unionByName(new).groupBy("window_start", "arrival_date")
+            .agg(F.sum("events").alias("events")), "arrival_date")
+        counts = snapshots.read(batch.parsed.sparkSession, state, RATE_SCHEMA)
+        snapshots.replace(counts.join(dates, "arrival_date", "left_semi"), path, batch.tag, "arrival_date")
+
+    each_message_once(raw, count, checkpoint, trigger)
 
 
 def read_arrival_rate(spark: SparkSession, path: str, length_s: int = 1) -> DataFrame:
-    log = keyed.table_rows(spark, path, ["window_start", "window_end", "events", "batch_id"],
-                           RATE_LOG_SCHEMA)
-    latest = log.groupBy("window_start", "window_end").agg(
-        F.max_by("events", "batch_id").alias("events"))
-    return latest.select("window_start", "window_end", "events",
-                         (F.col("events") / F.lit(float(length_s))).alias("rate"))
+    return snapshots.read(spark, path, RATE_SCHEMA).select(
+        "window_start", window_end(F.col("window_start"), length_s).alias("window_end"), "events",
+        (F.col("events") / F.lit(float(length_s))).alias("rate"))
 
 
 def override_merge(raw: DataFrame, overrides: DataFrame, catalog: DataFrame, path: str,
                    checkpoint: str, trigger: dict | None = None) -> None:
-    """Union decoded readings and applied overrides into one keyed stream table."""
-    readings = decoded_stream(raw).select(
+    """Union decoded readings and applied overrides into one table keyed by event_id."""
+    readings = rd.parse_messages(raw).filter(F.col("reason").isNull()).select(
         F.col("msg_id").alias("event_id"), "ts", "sensor_id", "sensor_type", "value",
         "parking_lot", "floor", "section", "unit", F.lit(False).alias("manual"))
-    applied = rd.applied_overrides_stream(overrides.dropDuplicates(["override_id"]), catalog)
-    append_keyed(readings.unionByName(applied), path, ["event_id"], checkpoint,
-                 trigger=trigger)
+    merged = readings.unionByName(rd.applied_overrides_stream(overrides, catalog))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("ts"))
+        keyed.insert_new(dated, path, ["event_id"], partition_by=["event_date"])
+
+    each_batch(merged, non_empty(write), checkpoint, trigger)

@@ -149,14 +149,17 @@ def test_backfill_replaces_range(spark, scratch, topic):
 
 def test_watermark_windows_drop_exactly_late_readings(spark, scratch, topic):
     f = fresh(scratch)
+    jobs.create_history(src.history(spark, topic["tables"]), f + "/history")
     sj.watermark_windows(stream(spark, topic), f + "/state", f + "/ck",
-                         final_path=f + "/final")
+                         final_path=f + "/final", history_path=f + "/history")
     readings = batch.decode_readings(spark, topic["tables"])
     late = batch.late_readings(spark, topic["tables"]).select("msg_id")
     kept = readings.join(late, "msg_id", "left_anti")
     exp = windows.minute_window_stats(kept)
     got = sj.read_windows(spark, f + "/state")
     assert as_set(got, HCOLS) == as_set(exp, HCOLS)
+    assert as_set(jobs.read_history(spark, f + "/history"), HCOLS) == \
+        as_set(hist.merge(src.history(spark, topic["tables"]), exp), HCOLS)
     final_mark = readings.agg(F.max("ts")).first()[0]
     from datetime import timedelta
     closed = exp.filter(F.col("window_end") <= F.lit(final_mark - timedelta(seconds=60)))
@@ -237,8 +240,8 @@ def test_event_rate_and_override_merge(spark, scratch, topic):
 def test_stream_dedup_matches_batch_within_window(spark, scratch, topic):
     f = fresh(scratch)
     d = topic["tables"]
-    sj.drop_retries(stream(spark, topic), f + "/kept", f + "/state", f + "/ck")
-    kept = {r.msg_id for r in keyed.read(spark, f + "/kept").select("msg_id").collect()}
+    sj.drop_retries(stream(spark, topic), f + "/kept", f + "/ck")
+    kept = {r.msg_id for r in sj.read_kept(spark, f + "/kept").select("msg_id").collect()}
     # Brute force: drop a message when the previous identical payload arrived
     # at most ten minutes earlier.
     raw = spark.read.parquet(src.table_path(d, "sensor_messages")).dropDuplicates(["msg_id"])
@@ -290,8 +293,8 @@ def test_new_checkpoint_updates_an_old_history(spark, scratch, topic):
         sj.minute_aggregates(stream(spark, topic), path, fresh(scratch))
         expected = hist.storable(batch.minute_window_stats(spark, topic["tables"]))
         assert jobs.read_history(spark, path).count() == expected.count() > 0
-        keyed.write_new_table(spark.createDataFrame([], jobs.HISTORY_TABLE_SCHEMA), path,
-                              ["window_date"])
+        path = fresh(scratch) + "/history"
+        jobs.create_history(spark.createDataFrame([], src.SCHEMAS["aggregate_history"]), path)
 
 
 def test_partial_staged_copy_is_written_again(spark, scratch):
