@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwatch.operators import alarms as al
-from deckwatch.operators import history as hist
+from deckwatch.operators import forecast, history as hist, incidents
 from deckwatch.operators import monitor as mon
 from deckwatch.operators import readings as rd
-from deckwatch.operators import series, windows
+from deckwatch.operators import series, thresholds, windows
+from deckwatch.operators.anomalies import sensor_anomalies as far_readings
 from deckwatch.operators.lookups import lookup_problems
 from deckwatch.session import materialize, use_utc
 from deckwatch.sources import tables as src
@@ -334,3 +335,30 @@ def occupancy_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day, the share of spanned minutes that had a reading."""
     return mon.sensor_uptime(_readings(spark, tables_dir))
+
+
+def alarm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarm episodes that overlap at one place, as one incident each."""
+    return incidents.alarm_incidents(_readings(spark, tables_dir), src.rules(spark, tables_dir))
+
+
+def alarm_flapping(spark: SparkSession, tables_dir: str, most: int = incidents.FLAPS_AN_HOUR) -> DataFrame:
+    """Devices whose alarms open and clear too often, to tune thresholds."""
+    return incidents.alarm_flapping(_readings(spark, tables_dir), src.rules(spark, tables_dir), most)
+
+
+def alarm_threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each possible alarm threshold would have caused on the recorded readings."""
+    return thresholds.threshold_backtest(_readings(spark, tables_dir), src.catalog(spark, tables_dir),
+                                         src.rules(spark, tables_dir))
+
+
+def sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from what the same device reported in the hour before."""
+    return far_readings(_known(spark, tables_dir))
+
+
+def next_hour_forecast(spark: SparkSession, tables_dir: str,
+                       split: datetime = datetime(2026, 3, 3)) -> DataFrame:
+    """Each parking lot's mean value per sensor type, forecast one hour ahead."""
+    return forecast.next_hour_forecast(_known(spark, tables_dir), src.catalog(spark, tables_dir), split)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckwatch.operators import alarms as al
 from deckwatch.operators import history as hist
 from deckwatch.operators import readings as rd
-from deckwatch.operators import windows
+from deckwatch.operators import incidents, windows
 from deckwatch.operators.lookups import require_valid_lookups
 from deckwatch.session import materialize, run_folder, use_utc
 from deckwatch.sinks import keyed, snapshots
@@ -132,6 +132,17 @@ def backfill_history(computed: DataFrame, path: str, start: datetime, end: datet
                       emptied=days)
 
 
+ESCALATION_SCHEMA = ("sensor_id STRING, start_msg_id BIGINT, sensor_type STRING, critical_id BIGINT, "
+                     "parking_lot STRING, floor STRING, section STRING, due_ts TIMESTAMP, "
+                     "late_acked_ts TIMESTAMP, due_date DATE")
+
+
+def store_escalations(escalations: DataFrame, path: str) -> None:
+    """Append escalations not yet in the outbox, one per alarm episode."""
+    keyed.insert_new(escalations.withColumn("due_date", F.to_date("due_ts")), path,
+                     ["sensor_id", "start_msg_id"], partition_by=["due_date"])
+
+
 # -- named jobs -------------------------------------------------------------
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,3 +213,13 @@ def aggregate_history_backfill(spark: SparkSession, tables_dir: str,
     backfill_history(windows.minute_window_stats(_readings(spark, tables_dir)), path, start,
                      end, f"run-{uuid.uuid4().hex}")
     return read_history(spark, path)
+
+
+def alarm_escalations(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Put critical episodes that nobody acknowledged in time into an outbox; return the outbox."""
+    _, rules = checked_lookups(spark, tables_dir)
+    path = path or run_folder(spark, "alarm_escalations") + "/outbox"
+    store_escalations(incidents.alarm_escalations(_readings(spark, tables_dir), rules,
+                                                  src.acks(spark, tables_dir)), path)
+    return keyed.table_rows(spark, path, [c.split()[0] for c in ESCALATION_SCHEMA.split(", ")[:-1]],
+                            ESCALATION_SCHEMA)

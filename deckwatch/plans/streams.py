@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckwatch.operators import monitor as mon
 from deckwatch.plans import jobs as tables
 from deckwatch.session import run_folder, use_utc
-from deckwatch.sinks import keyed
+from deckwatch.sinks import keyed, snapshots
 from deckwatch.sources import tables as src
 from deckwatch.streaming import jobs as sj
 from deckwatch.streaming.source import message_stream, override_stream
@@ -166,3 +166,10 @@ def stream_override_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
                       folder + "/checkpoint")
     return keyed.table_rows(spark, folder + "/merged",
                             [c.split()[0] for c in MERGED_SCHEMA.split(", ")[:-1]], MERGED_SCHEMA)
+
+
+def stream_device_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages of silent devices after all input, the lasting ones included."""
+    raw, folder = _start(spark, tables_dir, "stream_device_outages")
+    sj.device_outage_stream(raw, folder + "/outages", folder + "/checkpoint")
+    return snapshots.read(spark, folder + "/outages", sj.OUTAGE_SCHEMA)

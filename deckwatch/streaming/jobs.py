@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deckwatch.functions import labels
 from deckwatch.functions.decode import READING_COLUMNS
-from deckwatch.operators import alarms as al, exact, offsets
+from deckwatch.operators import alarms as al, exact, offsets, outages
 from deckwatch.operators import readings as rd
 from deckwatch.operators import series
 from deckwatch.operators.lookups import catalog_lookup, rules_lookup
@@ -524,6 +524,25 @@ def read_arrival_rate(spark: SparkSession, path: str, length_s: int = 1) -> Data
         (F.col("events") / F.lit(float(length_s))).alias("rate"))
 
 
+OUTAGE_SCHEMA = "sensor_id STRING, silent_from TIMESTAMP, back_at TIMESTAMP, outage_s DOUBLE"
+
+
+def device_outage_stream(raw: DataFrame, path: str, checkpoint: str, limit_s: float = outages.SILENCE_S,
+                         trigger: dict | None = None) -> None:
+    """Keep the table of device outages at ``path`` up to date.
+
+    An outage appears as soon as a batch shows that its device is silent for
+    longer than ``limit_s``, and gets its end when the device returns.
+    """
+    def watch(batch: Batch) -> None:
+        state = batch.update("stretches", outages.STRETCH_SCHEMA, lambda stored: outages.arrival_stretches(
+            batch.readings, limit_s, stored))
+        stretches = snapshots.read(batch.parsed.sparkSession, state, outages.STRETCH_SCHEMA)
+        snapshots.replace(outages.outages_between(stretches, limit_s), path, batch.tag)
+
+    each_message_once(raw, watch, checkpoint, trigger)
+
+
 def override_merge(raw: DataFrame, overrides: DataFrame, catalog: DataFrame, path: str,
                    checkpoint: str, trigger: dict | None = None) -> None:
     """Union decoded readings and applied overrides into one table keyed by event_id."""
