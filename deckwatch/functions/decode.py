@@ -36,6 +36,9 @@ OBJECT_KEYS = ("metadata", "location")
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+# Key of the element that follows a payload while it is parsed.
+SEAL_KEY = "_seal"
+
 # White space allowed around a JSON document.
 JSON_SPACE = " \t\n\r"
 
@@ -98,16 +101,18 @@ def _event_time(text: Column) -> Column:
 def parse_payload(payload: Column) -> Column:
     """Parse a payload once: struct of its UTF-8 ``text`` and variant fields ``j``.
 
-    The text is read as the only element of an array, since the parser would
-    ignore anything after a lone object. ``j`` is null unless there is exactly
-    one element.
+    The parser would ignore anything after a lone object. The text is therefore
+    read as the first of two array elements, and the second holds the text's own
+    hash. ``j`` is null unless exactly both are found: a text that closes the
+    array itself can't hold its hash.
     """
     text = payload_text(payload)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                         f"array<struct<{_PARSE_FIELDS.replace(' VARIANT', ': VARIANT')}>>",
-                         {"allowSingleQuotes": "false"})
-    only = F.transform(F.filter(F.array(parsed), lambda a: F.size(a) == 1), lambda a: F.get(a, 0))
-    return F.struct(text.alias("text"), F.get(only, 0).alias("j"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL_KEY}":"'), seal, F.lit('"}]'))
+    fields = _PARSE_FIELDS.replace(" VARIANT", ": VARIANT")
+    parsed = F.from_json(sealed, f"array<struct<{fields}, {SEAL_KEY}: string>>", {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))[SEAL_KEY] == seal))
+    return F.struct(text.alias("text"), F.get(F.transform(whole, lambda a: F.get(a, F.lit(0))), F.lit(0)).alias("j"))
 
 
 def reject_reason(payload: Column, p: Column) -> Column:

@@ -41,7 +41,7 @@ payload_objects = st.fixed_dictionaries({}, optional={
 @st.composite
 def payloads(draw):
     kind = draw(st.sampled_from(["object", "object", "object", "truncated", "array",
-                                 "scalar", "empty"]))
+                                 "scalar", "empty", "followed"]))
     if kind == "empty":
         return b""
     if kind == "array":
@@ -49,6 +49,8 @@ def payloads(draw):
     if kind == "scalar":
         return json.dumps(draw(scalars)).encode()
     text = json.dumps(draw(payload_objects))
+    if kind == "followed":
+        text += draw(st.text("[]{}, x1", min_size=1, max_size=6)) + draw(st.sampled_from(["}", "", "{}"]))
     if kind == "truncated":
         text = text[:draw(st.integers(1, max(1, len(text) - 1)))]
     return text.encode("utf-8")

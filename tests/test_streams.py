@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from deckwatch.operators import history as hist
-from deckwatch.operators import windows
+from deckwatch.operators import offsets, outages, windows
 from deckwatch.plans import batch, jobs
-from deckwatch.sinks import keyed
+from deckwatch.sinks import keyed, snapshots
 from deckwatch.sources import tables as src
 from deckwatch.streaming import jobs as sj
 from deckwatch.streaming.source import message_stream, override_stream
@@ -344,3 +344,47 @@ def test_new_keys_are_compared_with_their_own_dates_only(spark, scratch):
     keyed.insert_new(rows.where("id > 6").unionAll(
         spark.sql("SELECT 20L AS id, CAST(NULL AS DATE) AS day")), path, ["id"], ["day"])
     assert sorted(r.id for r in keyed.read(spark, path).collect()) == [*range(9), 20]
+
+
+def test_messages_landed_again_in_any_order_count_once(spark, scratch, topic):
+    """Newest half first, then everything, then the oldest half once more."""
+    folder, raw = tempfile.mkdtemp(prefix="again-", dir=scratch), src.messages(spark, topic["tables"])
+    middle = raw.approxQuantile("kafka_offset", [0.5], 0.01)[0]
+    parts = [raw.where(F.col("kafka_offset") > middle), raw, raw.where(F.col("kafka_offset") <= middle)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/write-{i}")
+        produced = next(name for name in os.listdir(f"{folder}/write-{i}") if name.endswith(".parquet"))
+        os.makedirs(f"{folder}/landed", exist_ok=True)
+        os.rename(f"{folder}/write-{i}/{produced}", f"{folder}/landed/{i}.parquet")
+        os.utime(f"{folder}/landed/{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    f = fresh(scratch)
+    sj.monitor_counters(message_stream(spark, folder + "/landed", 1), src.rules(spark, topic["tables"]),
+                        f + "/counters", f + "/ck")
+    assert sj.read_monitor_counters(spark, f + "/counters").first() == \
+        batch.monitor_summary(spark, topic["tables"]).first()
+    query = os.listdir(f + "/ck-state")[0]
+    taken = snapshots.read(spark, f"{f}/ck-state/{query}/taken", offsets.RANGE_SCHEMA)
+    # No gap is left in any topic partition, so each needs one range.
+    assert taken.count() == raw.select("kafka_partition").distinct().count()
+
+
+def test_outages_open_and_close_on_the_stream(spark, scratch, topic):
+    f = fresh(scratch)
+    sj.device_outage_stream(stream(spark, topic), f + "/outages", f + "/ck")
+    found = snapshots.read(spark, f + "/outages", sj.OUTAGE_SCHEMA)
+    expected = outages.device_outages(batch.decode_readings(spark, topic["tables"]))
+    assert as_set(found, found.columns) == as_set(expected, found.columns)
+
+
+def test_offset_ranges(spark):
+    """Ids of two topic partitions, over several blocks of offsets."""
+    def ids(*spans):
+        return spark.createDataFrame([(i,) for a, b in spans for i in range(a, b)], "msg_id long")
+    other = 1 << offsets.PARTITION_BITS
+    edge = 1 << offsets.BLOCK_BITS
+    taken = spark.createDataFrame([(0, 9), (20, 20), (other, other + 3)], offsets.RANGE_SCHEMA)
+    new = ids((5, 12), (edge - 2, edge + 2), (other + 2, other + 6))
+    left = offsets.not_taken(new, taken)
+    assert {r.msg_id for r in left.collect()} == {10, 11, *range(edge - 2, edge + 2), other + 4, other + 5}
+    assert {tuple(r) for r in offsets.with_taken(taken, left).collect()} == {
+        (0, 11), (20, 20), (edge - 2, edge + 1), (other, other + 5)}
