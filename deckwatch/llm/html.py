@@ -133,8 +133,11 @@ class Labeller:
                     "out": rng.normal(0, 0.3, 2 * HIDDEN + 1)})
 
     @staticmethod
-    def read(x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states along the first axis; states stay zero until a sequence begins."""
+    def read(x: np.ndarray, mask: np.ndarray, w: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """Hidden states along the first axis; states stay zero until a sequence begins.
+
+        The values behind each state are kept only for ``learning``.
+        """
         h = c = np.zeros((x.shape[1], HIDDEN))
         states, steps = [], []
         for step, real in zip(x, mask[:, :, None]):
@@ -146,7 +149,8 @@ class Labeller:
             c = (f * kept + i * g) * real
             h = o * np.tanh(c) * real
             states.append(h)
-            steps.append((joined, i, f, o, g, kept, c, real))
+            if learning:
+                steps.append((joined, i, f, o, g, kept, c, real))
         return np.array(states), steps
 
     @staticmethod
@@ -164,18 +168,18 @@ class Labeller:
             dh, dc = (dgates @ w.T)[:, INPUTS:], dc * f
         return total
 
-    def states(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list, list]:
-        ahead, steps = self.read(x, mask, self.weights["ahead"])
-        back, back_steps = self.read(x[::-1], mask[::-1], self.weights["back"])
+    def states(self, x: np.ndarray, mask: np.ndarray, learning: bool) -> tuple[np.ndarray, list, list]:
+        ahead, steps = self.read(x, mask, self.weights["ahead"], learning)
+        back, back_steps = self.read(x[::-1], mask[::-1], self.weights["back"], learning)
         ones = np.ones((*mask.shape, 1))
         return np.concatenate([ahead, back[::-1], ones], axis=2), steps, back_steps
 
     def probabilities(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return sigmoid(self.states(x, mask)[0] @ self.weights["out"])
+        return sigmoid(self.states(x, mask, learning=False)[0] @ self.weights["out"])
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy per block."""
-        states, steps, back_steps = self.states(x, mask)
+        states, steps, back_steps = self.states(x, mask, learning=True)
         error = (sigmoid(states @ self.weights["out"]) - y) * mask / mask.sum()
         slope = error[:, :, None] * self.weights["out"]
         return {"out": np.einsum("tbh,tb->h", states, error),
@@ -275,13 +279,18 @@ def trained_labeller(pages: int = 800, epochs: int = 6, seed: int = 0) -> Labell
     return model
 
 
+# Blocks of pages that are labelled together, padding included; a longer page is read alone.
+BLOCKS_TOGETHER = 20_000
+
+
 def main_texts(pages: list[str], model: Labeller) -> list[str]:
     """Content blocks of each page, joined by an empty line."""
     split = [leaf_blocks(page) for page in pages]
     texts = [""] * len(pages)
     order = sorted((k for k in range(len(pages)) if split[k]), key=lambda k: len(split[k]))
-    for start in range(0, len(order), 64):  # pages of similar length are read together
-        group = order[start:start + 64]
+    while order:  # pages of similar length are read together
+        most = max(1, min(64, BLOCKS_TOGETHER // len(split[order[-1]])))
+        group, order = order[-most:], order[:-most]
         x, mask = padded([np.array([block_vector(b) for b in split[k]]) for k in group])
         found = model.probabilities(x, mask) >= 0.5
         for column, k in enumerate(group):

@@ -123,9 +123,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     cuts = with_hint(durable(sampling_cuts(measured, targets)))
     inner = {name: f"__{name}" for name in ("ticket", "preference")}
     found = docs.withColumns({inner.get(n, n): c for n, c in measures.items()})
-    found = found.join(cuts.withColumnRenamed("source", "__source"),
+    cut = F.struct(*(c for c in cuts.columns if c != "source")).alias("__cut")
+    found = found.join(cuts.select(F.col("source").alias("__source"), cut),
                        F.col(source_column).eqNullSafe(F.col("__source")))
-    order = rank(F.col("odds"), F.col("__preference"), F.col("__ticket"))
-    extra = (F.col("samples") & (order <= F.col("last"))).cast("int")
-    copies = F.least(F.col("certain") + extra, F.lit(max_repeats)).cast("int")
-    return found.select(*docs.columns, "size", "source_size", "target", copies.alias("copies"))
+    order = rank(F.col("__cut.odds"), F.col("__preference"), F.col("__ticket"))
+    extra = (F.col("__cut.samples") & (order <= F.col("__cut.last"))).cast("int")
+    copies = F.least(F.col("__cut.certain") + extra, F.lit(max_repeats)).cast("int")
+    return found.select(*docs.columns, "size", "__cut.source_size", "__cut.target", copies.alias("copies"))
+
+
+def longer_first(text_column: str = "text") -> Column:
+    """Preference for longer documents: from a quarter to four times the odds of an average one."""
+    return F.least(F.greatest(F.sqrt(F.length(text_column) / 3000), F.lit(0.25)), F.lit(4.0))

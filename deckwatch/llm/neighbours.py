@@ -131,7 +131,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, confiden
     ``k`` candidates, all are returned.
 
     Vectors that are null, zero, or hold null or non-finite components take no
-    part, nor do those of other lengths than the longest, or rows without id.
+    part, nor do rows without id. A query is compared with vectors of its own length.
     """
     def chosen(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column)
@@ -140,15 +140,15 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, confiden
     data = chosen(rows)
     count, length = data.agg(F.count("*"), F.max(F.size("vector"))).first()
     # A repeated row would take several of the k places.
-    data = data.where(F.size("vector") == (length or 0)).dropDuplicates(["id", "vector"])
-    asked = chosen(queries).where(F.size("vector") == (length or 0)).dropDuplicates(["id"])
+    data = data.dropDuplicates(["id", "vector"])
+    asked = chosen(queries).dropDuplicates(["id"])
     blocks = max(1, math.ceil(count * (length or 0) / BLOCK_VALUES))
     parts = max(1, math.ceil(asked.count() / QUERY_ROWS))
 
     def spread(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))) \
-            .groupBy("block", "part")
+            .groupBy(F.size("vector").alias("length"), "block", "part")
 
     found = spread(data, "block", blocks, "part", parts).cogroup(
         spread(asked, "part", parts, "block", blocks)).applyInArrow(

@@ -14,7 +14,7 @@ from deckwatch.llm.alignment import align_tokenizers
 from deckwatch.llm.html import extract_main_text
 from deckwatch.llm.licenses import license_notices
 from deckwatch.llm.lines import drop_repeated_lines
-from deckwatch.llm.mixing import mix_sources
+from deckwatch.llm.mixing import longer_first, mix_sources
 from deckwatch.llm.neighbours import nearest_neighbours
 from deckwatch.llm.packing import pack_documents
 from deckwatch.llm.quality import quality_verdicts
@@ -79,7 +79,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the training mix takes of each document, repeats counted."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(documents).select(
+    return mix_sources(documents, preference=longer_first()).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
 

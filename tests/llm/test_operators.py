@@ -4,6 +4,7 @@ All texts are made up. They include null and empty texts, repeated rows, ties
 and columns whose names the operators also use.
 """
 
+import math
 import os
 import random
 import tracemalloc
@@ -193,6 +194,18 @@ def test_mix_reaches_targets(spark):
     assert target.sum() == pytest.approx(mixed["size"].sum())
 
 
+def test_mix_prefers_longer_documents_and_takes_clashing_names(spark):
+    rng = random.Random(4)
+    rows = [(i, "word " * (1500 if i % 2 else 60), "ab"[rng.randrange(8) // 7], 1, 2, 3, 4, 5) for i in range(2000)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, odds int, last int, certain int, samples int, target int")
+    mixed = mixing.mix_sources(docs, preference=mixing.longer_first()).where("source = 'a'").toPandas()
+    assert (mixed.odds == 1).all() and (mixed["last"] == 2).all()
+    long = mixed["size"] > 100
+    assert mixed.copies[long].mean() > mixed.copies[~long].mean() + 0.05
+    assert abs((mixed["size"] * mixed.copies).sum() - mixed.target.iloc[0]) <= 1500
+
+
 def test_quality_measures_and_order(docs):
     found = quality.quality_verdicts(docs, measures=("n_words", "n_repeat_words")).collect()
     by_id = {r.doc_id: r for r in found}
@@ -208,6 +221,17 @@ def test_quality_measures_and_order(docs):
     assert Counter((r.doc_id, r.kept) for r in reverse) == Counter((r.doc_id, r.kept) for r in found)
 
 
+def test_vectors_of_other_lengths_change_nothing(spark):
+    rows = [(i, [math.cos(i), math.sin(i)]) for i in range(20)]
+    schema = "vec_id long, embedding array<double>"
+    alone = spark.createDataFrame(rows, schema)
+    mixed = spark.createDataFrame([*rows, (20, [1.0, 2.0, 3.0]), (21, [1.0, 2.0, 2.0])], schema)
+    found = {r for r in neighbours.nearest_neighbours(mixed, mixed.where("vec_id % 10 = 0"), k=3).collect()}
+    expected = neighbours.nearest_neighbours(alone, alone.where("vec_id % 10 = 0"), k=3).collect()
+    assert {r for r in found if r.query_id < 20} == set(expected) and len(expected) == 6
+    assert [r.vec_id for r in found if r.query_id == 20] == [21]
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((2000, 32))
@@ -300,3 +324,14 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: r.text for r in html.extract_main_text(pages).collect()}
     assert found == {1: "A & B\n\nFirst bold line of the story. It goes on.\n\nSecond part of it, "
                         "also with some words.", 2: "", 3: ""}
+
+
+def test_a_very_long_page_needs_little_memory():
+    page = "<article>" + "".join(f"<p>Part {i} of a long story, told in full.</p>" for i in range(6000)) + "</article>"
+    model = html.trained_labeller()
+    tracemalloc.start()
+    texts = html.main_texts([page, "<p>Short one.</p>"] * 3, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts[0].count("of a long story") == 6000
+    assert peak < 200 << 20
