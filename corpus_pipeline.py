@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from deckwatch.llm import queries
 from deckwatch.llm.blocks import durable
 from deckwatch.llm.lines import drop_repeated_lines
-from deckwatch.llm.mixing import mix_sources
+from deckwatch.llm.mixing import longer_first, mix_sources
 from deckwatch.llm.packing import pack_documents
 from deckwatch.llm.similar import similar_documents
 from deckwatch.llm.toxicity import score_toxicity
@@ -47,7 +47,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    mixed = mix_sources(docs).where("copies > 0")
+    mixed = mix_sources(docs, preference=longer_first()).where("copies > 0")
     return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
