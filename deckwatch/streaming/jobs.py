@@ -4,8 +4,8 @@ Every job checkpoints to its own folder and writes through keyed tables, so
 stopping and restarting it, or replaying a micro-batch after a crash, neither
 loses nor double-counts messages. Jobs whose outputs are all keyed by msg_id
 parse and de-duplicate each batch on its own and let the keyed tables absorb
-copies landed in later batches. Jobs that aggregate drop landed copies by the
-ids seen so far; no message is dropped for arriving behind others.
+copies landed in later batches. Jobs that aggregate take each message once, by
+the offset ranges taken so far; no message is dropped for arriving behind others.
 
 Jobs are started with ``availableNow`` by default (process what has landed,
 then stop), which is how they are scheduled offline and tested; pass another
@@ -166,25 +166,28 @@ WINDOW_KEYS = ["window_start", "sensor_type"]
 
 
 def add_to_windows(batch: Batch, readings: DataFrame) -> DataFrame:
-    """Add readings to the query's partial sums per minute; returns the windows they changed.
+    """Add readings to the query's partial sums per minute; returns the sums.
 
     Only the dates that the readings touch are read and written.
     """
-    new = window_partials(readings).withColumn("window_date", F.to_date("window_start")).persist()
-    try:
-        dates = new.select("window_date").distinct()
-
-        def merge(stored: DataFrame) -> DataFrame:
-            touched = stored.join(F.broadcast(dates), "window_date", "left_semi")
-            return exact.merge_stats(touched.unionByName(new), [*WINDOW_KEYS, "window_date"])
-
-        path = batch.update("sums", SUMS_SCHEMA, merge, "window_date")
-        sums = snapshots.read(readings.sparkSession, path, SUMS_SCHEMA)
-        keys = new.select(*(F.col(c).alias(f"_{c}") for c in ["window_date", *WINDOW_KEYS])).distinct()
-        same = [sums[c].eqNullSafe(keys[f"_{c}"]) for c in ["window_date", *WINDOW_KEYS]]
-        return materialize(window_rows(sums.join(keys, same, "left_semi")))
-    finally:
-        new.unpersist()
+    new = window_partials(readings).withColumn("window_date", F.to_date("window_start"))
+    # At most one row for each day of the readings.
+    dates = F.broadcast(new.select("window_date").distinct())
+    path = batch.update("sums", SUMS_SCHEMA, lambda stored: exact.merge_stats(
+        stored.join(dates, "window_date", "left_semi").unionByName(new), [*WINDOW_KEYS, "window_date"]),
+        "window_date")
+    return snapshots.read(readings.sparkSession, path, SUMS_SCHEMA)
+
+
+def changed_windows(batch: Batch, readings: DataFrame) -> DataFrame:
+    """Add readings to the query's windows; returns those they changed, with their totals so far."""
+    sums = add_to_windows(batch, readings)
+    start = window_start("ts", MINUTE)
+    keys = readings.filter(F.col("ts").isNotNull()).select(
+        F.to_date(start).alias("_window_date"), start.alias("_window_start"),
+        F.col("sensor_type").alias("_sensor_type")).distinct()
+    same = [sums[c].eqNullSafe(keys[f"_{c}"]) for c in ["window_date", *WINDOW_KEYS]]
+    return materialize(window_rows(sums.join(keys, same, "left_semi")))
 
 
 def window_rows(sums: DataFrame) -> DataFrame:
@@ -200,9 +203,7 @@ def window_complete(raw: DataFrame, snapshot_path: str, checkpoint: str,
     Late readings always revise their window (no watermark on event time).
     """
     def write(batch: Batch) -> None:
-        add_to_windows(batch, batch.readings)
-        sums = snapshots.read(batch.parsed.sparkSession, f"{batch.state}/sums", SUMS_SCHEMA)
-        keyed.write_new_table(window_rows(sums), snapshot_path)
+        keyed.write_new_table(window_rows(add_to_windows(batch, batch.readings)), snapshot_path)
 
     each_message_once(raw, write, checkpoint, trigger)
 
@@ -220,7 +221,7 @@ def minute_aggregates(raw: DataFrame, history: str | Callable[[DataFrame, str],
     decoded.
     """
     def upsert(batch: Batch) -> None:
-        changed = add_to_windows(batch, batch.readings)
+        changed = changed_windows(batch, batch.readings)
         if callable(history):
             history(changed, batch.tag)
         else:
@@ -256,7 +257,7 @@ def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
             prior = snapshots.read(spark, marks, MARK_SCHEMA).agg(F.max("max_ts")).first()[0]
             kept = series.with_watermark(batch.readings, delay_s, prior_max_ts=F.lit(prior).cast("timestamp"))
             kept = kept.filter(F.col("watermark").isNull() | (F.col("ts") > F.col("watermark")))
-            changed = add_to_windows(batch, kept)
+            changed = changed_windows(batch, kept)
             store_windows(changed, folder, batch.tag)
             if history_path:
                 tables.upsert_history(changed, history_path, batch.tag)

@@ -1,8 +1,8 @@
 """Streaming sources of topic messages.
 
 Offline the topic is a folder of landed Parquet files with the columns of
-``sensor_messages``; files are taken in name order, so landing them in
-arrival order replays the topic in arrival order. Online, the Kafka source
+``sensor_messages``; files are taken in order of modification, so
+landing them in arrival order replays the topic in arrival order. Online, the Kafka source
 is mapped onto the same columns.
 """
 

@@ -250,6 +250,14 @@ def test_dedup_and_duplicates(spark, case):
 def test_history_reconcile_statuses(spark, case):
     got = rows(batch.aggregate_history_reconcile(spark, case["dir"]))
     assert {r["status"] for r in got} <= {"missing", "orphan", "stale"}
+    good = case["good"]
+    timed = good.assign(ts=pd.to_datetime(good.ts))[good.ts.notna() & good.sensor_type.notna() & (good.sensor_type != "")]
+    computed = set(zip(timed.sensor_type, timed.ts.dt.floor("min")))
+    stored = model.load(case["dir"], "aggregate_history")
+    # Windows after the last stored one aren't missing yet.
+    until = pd.to_datetime(stored.window_start).max()
+    missing = {key for key in computed - set(zip(stored.sensor_type, stored.window_start)) if key[1] <= until}
+    assert sum(r["status"] == "missing" for r in got) == len(missing) > 0
     for r in got:
         if r["status"] == "missing":
             assert r["stored_avg"] is None and r["computed_max"] is not None or \

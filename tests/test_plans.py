@@ -47,4 +47,4 @@ def test_no_python_in_batch_plans(spark, tables):
 
 def test_flagship_aggregates_partially(spark, tables):
     p = plan(batch.minute_window_stats(spark, tables))
-    assert "partial_avg" in p and "partial_min" in p and "partial_max" in p
+    assert "partial_sum" in p and "partial_min" in p and "partial_max" in p
