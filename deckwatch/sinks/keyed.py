@@ -131,18 +131,6 @@ def staged_replace(spark: SparkSession, merged: DataFrame, path: str, partition_
     replace_partitions(_stage(spark, merged, path, partition_by, batch_tag), path, partition_by)
 
 
-def staged_rewrite(spark: SparkSession, merged: DataFrame, path: str, partition_by: list[str],
-                   batch_tag: str) -> None:
-    """Replace the whole table at ``path`` with ``merged`` (staged like above).
-
-    Used when a change can empty a partition, which a partition-level
-    overwrite cannot express.
-    """
-    staged = _stage(spark, merged, path, partition_by, batch_tag)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def table_rows(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
     """The table at ``path`` (empty with ``schema`` when not written yet)."""
     if exists(spark, path):
