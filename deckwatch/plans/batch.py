@@ -17,6 +17,7 @@ from deckwatch.operators import forecast, history as hist, incidents
 from deckwatch.operators import monitor as mon
 from deckwatch.operators import readings as rd
 from deckwatch.operators import series, thresholds, windows
+from deckwatch.operators import context, drift, utilisation
 from deckwatch.operators.anomalies import sensor_anomalies as far_readings
 from deckwatch.operators.lookups import lookup_problems
 from deckwatch.session import materialize, use_utc
@@ -362,3 +363,19 @@ def next_hour_forecast(spark: SparkSession, tables_dir: str,
                        split: datetime = datetime(2026, 3, 3)) -> DataFrame:
     """Each parking lot's mean value per sensor type, forecast one hour ahead."""
     return forecast.next_hour_forecast(_known(spark, tables_dir), src.catalog(spark, tables_dir), split)
+
+
+def alarm_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the other kinds of sensor on an alarm's floor last reported."""
+    return context.alarm_context(_readings(spark, tables_dir), src.catalog(spark, tables_dir),
+                                 src.rules(spark, tables_dir))
+
+
+def occupancy_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each floor was per hour, weighted by time."""
+    return utilisation.occupancy_utilisation(_readings(spark, tables_dir), src.catalog(spark, tables_dir))
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and how fast each device drifts away from its neighbours."""
+    return drift.sensor_drift(_known(spark, tables_dir), src.catalog(spark, tables_dir))
