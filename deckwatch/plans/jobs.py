@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckwatch.operators import alarms as al
 from deckwatch.operators import history as hist
 from deckwatch.operators import readings as rd
-from deckwatch.operators import incidents, windows
+from deckwatch.operators import incidents, versions, windows
 from deckwatch.operators.lookups import require_valid_lookups
 from deckwatch.session import materialize, run_folder, use_utc
 from deckwatch.sinks import keyed, snapshots
@@ -132,6 +132,26 @@ def backfill_history(computed: DataFrame, path: str, start: datetime, end: datet
                       emptied=days)
 
 
+# Versions are stored by the hour that ends them; what was there before has version "0".
+VERSIONS_TABLE_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, sensor_type STRING, avg_value DOUBLE, "
+                         "min_value DOUBLE, max_value DOUBLE, valid_from TIMESTAMP, version STRING")
+
+
+def publish_versions(rows: DataFrame, path: str) -> None:
+    """Add the versions that are newer than all published ones; those never change again.
+
+    They appear all at once. Doing it again adds nothing.
+    """
+    label = F.coalesce(F.date_format("valid_from", "yyyy-MM-dd-HH"), F.lit("0"))
+    newest = max((part.split("=")[1] for part in snapshots.folders(rows.sparkSession, path)), default="")
+    snapshots.replace(rows.withColumn("version", label).filter(F.col("version") > newest), path, "published", "version")
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every published version, with the time span in which it was the current one."""
+    return versions.with_valid_to(snapshots.read(spark, path, VERSIONS_TABLE_SCHEMA))
+
+
 ESCALATION_SCHEMA = ("sensor_id STRING, start_msg_id BIGINT, sensor_type STRING, critical_id BIGINT, "
                      "parking_lot STRING, floor STRING, section STRING, due_ts TIMESTAMP, "
                      "late_acked_ts TIMESTAMP, due_date DATE")
@@ -223,3 +243,11 @@ def alarm_escalations(spark: SparkSession, tables_dir: str, path: str | None = N
                                                   src.acks(spark, tables_dir)), path)
     return keyed.table_rows(spark, path, [c.split()[0] for c in ESCALATION_SCHEMA.split(", ")[:-1]],
                             ESCALATION_SCHEMA)
+
+
+def aggregate_history_versions(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish an hourly version of the minute aggregates (at ``path``, or in a new table); return all."""
+    path = path or run_folder(spark, "aggregate_history_versions") + "/versions"
+    rows = versions.window_versions(_readings(spark, tables_dir))
+    publish_versions(versions.first_version(src.history(spark, tables_dir)).unionByName(rows), path)
+    return read_versions(spark, path)

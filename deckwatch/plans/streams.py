@@ -16,7 +16,7 @@ from deckwatch.plans import jobs as tables
 from deckwatch.session import run_folder, use_utc
 from deckwatch.sinks import keyed, snapshots
 from deckwatch.sources import tables as src
-from deckwatch.streaming import jobs as sj
+from deckwatch.streaming import archive, jobs as sj
 from deckwatch.streaming.source import message_stream, override_stream
 
 
@@ -173,3 +173,10 @@ def stream_device_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, folder = _start(spark, tables_dir, "stream_device_outages")
     sj.device_outage_stream(raw, folder + "/outages", folder + "/checkpoint")
     return snapshots.read(spark, folder + "/outages", sj.OUTAGE_SCHEMA)
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw topic, each message once; the offset ranges held after all input."""
+    raw, folder = _start(spark, tables_dir, "topic_archive_job")
+    archive.archive_topic(raw, folder + "/archive", folder + "/checkpoint")
+    return archive.read_held_ranges(spark, folder + "/archive")
