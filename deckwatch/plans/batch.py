@@ -17,7 +17,7 @@ from deckwatch.operators import forecast, history as hist, incidents
 from deckwatch.operators import monitor as mon
 from deckwatch.operators import readings as rd
 from deckwatch.operators import series, thresholds, windows
-from deckwatch.operators import context, drift, utilisation
+from deckwatch.operators import context, drift, early_warning, utilisation
 from deckwatch.operators.anomalies import sensor_anomalies as far_readings
 from deckwatch.operators.lookups import lookup_problems
 from deckwatch.session import materialize, use_utc
@@ -379,3 +379,8 @@ def occupancy_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far and how fast each device drifts away from its neighbours."""
     return drift.sensor_drift(_known(spark, tables_dir), src.catalog(spark, tables_dir))
+
+
+def alarm_early_warning(spark: SparkSession, tables_dir: str, split: datetime = datetime(2026, 3, 3)) -> DataFrame:
+    """How likely each device is to raise a critical alarm within the next hour."""
+    return early_warning.alarm_early_warning(_readings(spark, tables_dir), src.rules(spark, tables_dir), split)
