@@ -47,10 +47,12 @@ def not_taken(messages: DataFrame, taken: DataFrame) -> DataFrame:
     """The messages whose id lies in none of the ranges.
 
     Ranges are first cut down to the blocks of offsets that the messages touch,
-    so a message is compared with the few ranges of its own block.
+    so an id is compared with the few ranges of its own block. Only ids are
+    gathered by block; whole messages stay spread by their id.
     """
-    blocks = messages.select(_block(F.col("msg_id")).alias("at")).distinct()
+    ids = messages.select("msg_id", _block(F.col("msg_id")).alias("at"))
+    blocks = ids.select("at").distinct()
     topic = F.shiftright(F.col("at"), PARTITION_BITS - BLOCK_BITS) == F.shiftright(F.col("first_id"), PARTITION_BITS)
     near = blocks.join(taken, topic & F.col("at").between(_block(F.col("first_id")), _block(F.col("last_id"))))
-    return messages.join(near, (_block(F.col("msg_id")) == F.col("at"))
-                         & F.col("msg_id").between(F.col("first_id"), F.col("last_id")), "left_anti")
+    held = ids.join(near, "at").filter(F.col("msg_id").between(F.col("first_id"), F.col("last_id")))
+    return messages.join(held.select("msg_id"), "msg_id", "left_anti").select(*messages.columns)

@@ -25,13 +25,11 @@ def archive_topic(raw: DataFrame, folder: str, checkpoint: str, trigger: dict |
     def step(batch: DataFrame, batch_id: int) -> None:
         spark, ranges = batch.sparkSession, f"{folder}/ranges"
         held = snapshots.read(spark, ranges, archive.RANGE_SCHEMA)
-        new = offsets.not_taken(batch.dropDuplicates(["msg_id"]), held).persist()
-        try:
-            keyed.insert_new(new.select(*MESSAGE_COLUMNS, F.to_date("broker_ts").alias("arrival_date")),
-                             f"{folder}/messages", ["msg_id"], partition_by=["arrival_date"])
-            snapshots.replace(archive.with_archived(held, new), ranges, str(batch_id))
-        finally:
-            new.unpersist()
+        # Not kept in memory: the ranges need no payloads, so reading the files again costs less.
+        new = offsets.not_taken(batch.dropDuplicates(["msg_id"]), held)
+        keyed.insert_new(new.select(*MESSAGE_COLUMNS, F.to_date("broker_ts").alias("arrival_date")),
+                         f"{folder}/messages", ["msg_id"], partition_by=["arrival_date"])
+        snapshots.replace(archive.with_archived(held, new), ranges, str(batch_id))
         gaps = f"{folder}/gaps"
         snapshots.replace(archive.gap_report(snapshots.read(spark, ranges, archive.RANGE_SCHEMA),
                                              read_gaps(spark, folder)), gaps, str(batch_id))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from deckwatch.operators import offsets
 from deckwatch.operators.windows import minute_window_stats
 from deckwatch.plans import batch, jobs, streams
 from deckwatch.sources import tables as src
@@ -117,3 +118,17 @@ def test_versions(spark, scratch, name):
     touched = {(r.sensor_type, r.ts.replace(second=0, microsecond=0),
                 r.broker_ts.replace(minute=0, second=0, microsecond=0) + hour) for r in readings.collect() if r.ts}
     assert {(r.sensor_type, r.window_start, r.valid_from) for r in found if r.valid_from} == touched
+
+
+def test_messages_of_one_offset_block_stay_spread(spark):
+    """Messages of one busy topic partition must not meet in one task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        messages = spark.range(4000).select(F.col("id").alias("msg_id"), F.lit("x").alias("value"))
+        taken = spark.createDataFrame([(100, 199), (3000, 9000)], offsets.RANGE_SCHEMA)
+        new = offsets.not_taken(messages.dropDuplicates(["msg_id"]), taken).withColumn("task", F.spark_partition_id())
+        rows = new.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert {r.msg_id for r in rows} == {*range(100), *range(200, 3000)}
+    assert len({r.task for r in rows}) > 4
