@@ -67,22 +67,14 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
 
 
 def non_empty(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``fn`` on a fully computed, kept-in-memory batch; skip empty batches.
-
-    The batch is counted first, which runs every partition, so the stateful
-    operators of the stream commit their state for this batch even when
-    ``fn`` later needs nothing from it (a replayed batch whose output was
-    already staged). Keeping it in memory also spares recomputing the batch
-    for each of ``fn``'s reads. Empty batches (the ones a watermark triggers
-    to clean up state) write nothing.
+    """Run ``fn`` on each batch that has rows; empty batches write nothing.
+
+    The batch isn't kept. Raw messages take many times the space of their files,
+    so ``fn`` keeps what it makes of them if it reads that more than once.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        try:
-            if kept.count() > 0:
-                fn(kept, batch_id)
-        finally:
-            kept.unpersist()
+        if not batch.isEmpty():
+            fn(batch, batch_id)
     return step
 
 
@@ -95,7 +87,11 @@ def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     stream keeps no de-duplication state of its own.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        fn(rd.messages_once(batch), batch_id)
+        parsed = rd.messages_once(batch).persist()
+        try:
+            fn(parsed, batch_id)
+        finally:
+            parsed.unpersist()
 
     each_batch(raw, non_empty(step), checkpoint, trigger)
 
@@ -326,21 +322,15 @@ def live_monitor(raw: DataFrame, rules: DataFrame, folder: str, checkpoint: str,
     """The dashboard consumer: each batch is fanned out to four keyed tables.
 
     readings (with ingest_ts), alarms, the proximity alert outbox and the
-    quarantine of rejects. The batch is parsed once and kept in memory
-    while it is written four times.
+    quarantine of rejects. The batch is parsed once for all four.
     """
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
-        try:
-            readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-            stamped = rd.restamp(readings, clock)
-            tables.store_by_arrival(stamped, f"{folder}/readings", "msg_id", stamped.columns)
-            tables.store_alarms(al.threshold_alarms(readings, rules), f"{folder}/alarms")
-            tables.store_outbox(al.proximity_alerts(readings), f"{folder}/outbox")
-            tables.store_rejects(parsed.filter(F.col("reason").isNotNull()),
-                                 f"{folder}/quarantine")
-        finally:
-            parsed.unpersist()
+    def fan_out(parsed: DataFrame, batch_id: int) -> None:
+        readings = parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+        stamped = rd.restamp(readings, clock)
+        tables.store_by_arrival(stamped, f"{folder}/readings", "msg_id", stamped.columns)
+        tables.store_alarms(al.threshold_alarms(readings, rules), f"{folder}/alarms")
+        tables.store_outbox(al.proximity_alerts(readings), f"{folder}/outbox")
+        tables.store_rejects(parsed.filter(F.col("reason").isNotNull()), f"{folder}/quarantine")
 
     keyed_batches(raw, fan_out, checkpoint, trigger)
 

@@ -34,31 +34,14 @@ def file_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(stream_location(spark, path))
 
 
-def landed_files(spark: SparkSession, path: str) -> int:
-    """Number of data files at ``path`` (1 for a single file)."""
-    fs, p = fs_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    if fs.getFileStatus(p).isFile():
-        return 1
-    return sum(1 for s in fs.listStatus(p) if not s.getPath().getName().startswith(("_", ".")))
-
-
 def message_stream(spark: SparkSession, path: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic messages as a stream (columns of ``sensor_messages``).
 
-    When a micro-batch would read fewer files than there are cores, the
-    rows are hash-partitioned by msg_id first, so parsing uses every core;
-    the stream's msg_id de-duplication then reuses that partitioning.
+    Rows stay as the files are split, so the number of tasks follows the size of
+    a micro-batch.
     """
-    stream = file_stream(spark, path, MESSAGES_SCHEMA, max_files_per_trigger)
-    per_batch = landed_files(spark, path)
-    if max_files_per_trigger:
-        per_batch = min(per_batch, int(max_files_per_trigger))
-    if per_batch < spark.sparkContext.defaultParallelism:
-        stream = stream.repartition("msg_id")
-    return stream
+    return file_stream(spark, path, MESSAGES_SCHEMA, max_files_per_trigger)
 
 
 def override_stream(spark: SparkSession, path: str,

@@ -388,3 +388,20 @@ def test_offset_ranges(spark):
     assert {r.msg_id for r in left.collect()} == {10, 11, *range(edge - 2, edge + 2), other + 4, other + 5}
     assert {tuple(r) for r in offsets.with_taken(taken, left).collect()} == {
         (0, 11), (20, 20), (edge - 2, edge + 1), (other, other + 5)}
+
+
+def test_tasks_of_a_batch_follow_the_size_of_its_files(spark, scratch):
+    folder = fresh(scratch)
+    rows = spark.range(3000).selectExpr("id AS msg_id", "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset",
+                                        "timestamp_seconds(id) AS broker_ts", "encode(uuid(), 'utf-8') AS value")
+    rows.select(*(F.col(c.split()[0]).cast(c.split()[1]) for c in src.MESSAGES_SCHEMA.split(", "))) \
+        .coalesce(1).write.parquet(folder + "/topic")
+    seen = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        sj.each_batch(message_stream(spark, folder + "/topic"), sj.non_empty(
+            lambda b, _: seen.append((b.rdd.getNumPartitions(), b.storageLevel.useMemory))), folder + "/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (tasks, kept), = seen
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) and not kept
