@@ -536,14 +536,20 @@ def device_outage_stream(raw: DataFrame, path: str, checkpoint: str, limit_s: fl
 
 def override_merge(raw: DataFrame, overrides: DataFrame, catalog: DataFrame, path: str,
                    checkpoint: str, trigger: dict | None = None) -> None:
-    """Union decoded readings and applied overrides into one table keyed by event_id."""
-    readings = rd.parse_messages(raw).filter(F.col("reason").isNull()).select(
-        F.col("msg_id").alias("event_id"), "ts", "sensor_id", "sensor_type", "value",
-        "parking_lot", "floor", "section", "unit", F.lit(False).alias("manual"))
-    merged = readings.unionByName(rd.applied_overrides_stream(overrides, catalog))
+    """Union decoded readings and applied overrides into one table keyed by event_id.
+
+    Both arrive on one stream as they landed, and each batch parses its messages
+    once, as the batch job does.
+    """
+    landed = raw.select("msg_id", "broker_ts", "value").unionByName(overrides, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("ts"))
-        keyed.insert_new(dated, path, ["event_id"], partition_by=["event_date"])
+        readings = rd.decode_readings(batch.filter(F.col("msg_id").isNotNull()))
+        merged = rd.merge_overrides(readings, batch.filter(F.col("override_id").isNotNull()), catalog)
+        dated = merged.withColumn("event_date", F.to_date("ts")).persist()
+        try:
+            keyed.insert_new(dated, path, ["event_id"], partition_by=["event_date"])
+        finally:
+            dated.unpersist()
 
-    each_batch(merged, non_empty(write), checkpoint, trigger)
+    each_batch(landed, non_empty(write), checkpoint, trigger)

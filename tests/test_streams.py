@@ -405,3 +405,13 @@ def test_tasks_of_a_batch_follow_the_size_of_its_files(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     (tasks, kept), = seen
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) and not kept
+
+
+def test_override_merge_parses_each_message_once(spark, scratch, topic, monkeypatch):
+    plans = []
+    monkeypatch.setattr(keyed, "insert_new", lambda df, *_, **__: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()))
+    f = fresh(scratch)
+    sj.override_merge(message_stream(spark, topic["messages"]), override_stream(spark, topic["overrides"]),
+                      src.catalog(spark, topic["tables"]), f + "/merged", f + "/checkpoint")
+    assert len(plans) == 1 and plans[0].count("from_json(") == 1
