@@ -10,6 +10,10 @@ reading outside the range can't leave a trace in the result.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,27 @@ def _part(over: Window | None = None) -> Column:
                     (variance * n).alias("squares"), low.alias("low"), high.alias("high"))
 
 
+def _sum_of(terms: Iterable[Column]) -> Column:
+    """Sum that skips the terms of parts without values."""
+    return reduce(operator.add, (F.coalesce(t, F.lit(0)) for t in terms))
+
+
+def _squares_about(part: Column, mean: Column) -> Column:
+    """Squared deviations of a part's values from another mean than its own."""
+    return part["squares"] + part["n"] * (part["mean"] - mean) * (part["mean"] - mean)
+
+
+def _joined(parts: str) -> Column:
+    """One part made of an array of parts that all have values; its fields are null if there are none."""
+    n = F.aggregate(parts, F.lit(0).cast("long"), lambda done, p: done + p["n"])
+    total = F.aggregate(parts, F.lit(0.0), lambda done, p: done + p["mean"] * p["n"])
+    mean = F.try_divide(total, n)
+    squares = F.aggregate(parts, F.lit(0.0), lambda done, p: done + _squares_about(p, mean))
+    return F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares"),
+                    F.array_min(F.transform(parts, lambda p: p["low"])).alias("low"),
+                    F.array_max(F.transform(parts, lambda p: p["high"])).alias("high"))
+
+
 def sensor_anomalies(known: DataFrame, span_s: int = SPAN_S, least: int = LEAST, limit: float = LIMIT,
                      blocks: int = BLOCKS) -> DataFrame:
     """Readings more than ``limit`` standard deviations from their device's last ``span_s``.
@@ -63,21 +88,19 @@ def sensor_anomalies(known: DataFrame, span_s: int = SPAN_S, least: int = LEAST,
     placed = own.unionByName(ends, allowMissingColumns=True).withColumn(
         "onwards", F.last("onwards", ignorenulls=True).over(seen)).filter(F.col("value").isNotNull())
 
-    # The whole blocks between.
+    # The whole blocks between, joined once for all readings of a block.
     whole = rows.groupBy(*SERIES, "block").agg(_part().alias("part"))
     between = Window.partitionBy(*SERIES).orderBy("block").rangeBetween(1 - blocks, -1)
-    middle = whole.select(*SERIES, "block", F.collect_list("part").over(between).alias("middle"))
+    listed = whole.select(*SERIES, "block", F.collect_list("part").over(between).alias("parts"))
+    middle = listed.select(*SERIES, "block", _joined("parts").alias("middle"))
 
-    parts = F.filter(F.concat(F.array("onwards"), F.col("middle"), F.array("upto")), lambda p: p["n"] > 0)
-    joined = placed.join(middle, [*SERIES, "block"]).withColumn("parts", parts)
-    n = F.aggregate("parts", F.lit(0).cast("long"), lambda done, p: done + p["n"])
-    low = F.array_min(F.transform("parts", lambda p: p["low"]))
-    high = F.array_max(F.transform("parts", lambda p: p["high"]))
+    joined = placed.join(middle, [*SERIES, "block"])
+    parts = [F.col(c) for c in ("onwards", "middle", "upto")]
+    n = _sum_of(p["n"] for p in parts)
+    low, high = F.least(*(p["low"] for p in parts)), F.greatest(*(p["high"] for p in parts))
     varied = joined.withColumn("n", n).filter((F.col("n") >= int(least)) & (F.col("n") > 1) & (low < high))
-    total = F.aggregate("parts", F.lit(0.0), lambda done, p: done + p["mean"] * p["n"])
-    centred = varied.withColumn("mean", F.try_divide(total, "n"))
-    squares = F.aggregate("parts", F.lit(0.0), lambda done, p: done + p["squares"]
-                          + p["n"] * (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean")))
+    centred = varied.withColumn("mean", F.try_divide(_sum_of(p["mean"] * p["n"] for p in parts), "n"))
+    squares = _sum_of(_squares_about(p, F.col("mean")) for p in parts)
     judged = centred.withColumn("stddev", F.sqrt(F.try_divide(squares, F.col("n") - 1))).filter(F.col("stddev") > 0) \
         .withColumn("deviation", F.try_divide(F.col("value") - F.col("mean"), "stddev"))
     return judged.filter(F.abs("deviation") > F.lit(float(limit))).select(

@@ -236,3 +236,11 @@ def test_forecast_beats_repeating_and_ignores_later_readings(spark, recorded):
         "value", F.when(later, F.col("max_value")).otherwise(F.col("value"))).select(*known.columns)
     again = {tuple(r)[:3]: r.forecast for r in forecast.next_hour_forecast(changed, catalog, split).collect()}
     assert all(again[key] == r.forecast for key, r in found.items() if key[2] <= cut)
+
+
+def test_anomalies_handle_arrays_by_block_only(spark):
+    rows = spark.range(50).selectExpr("id AS msg_id", "'s' AS sensor_id", "'t' AS sensor_type",
+                                      "timestamp_seconds(id * 60) AS ts", "double(id % 7) AS value")
+    plan = anomalies.sensor_anomalies(rows)._jdf.queryExecution().optimizedPlan().toString()
+    arrays = [line for line in plan.splitlines() if "lambdafunction" in line]
+    assert arrays and not any("msg_id" in line for line in arrays)
