@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from deckwatch.operators import anomalies, forecast, outages
+from deckwatch.operators import anomalies, forecast, incidents, outages
 from deckwatch.operators.intervals import with_island
 from deckwatch.plans import batch, jobs
 from deckwatch.session import materialize
@@ -244,3 +244,10 @@ def test_anomalies_handle_arrays_by_block_only(spark):
     plan = anomalies.sensor_anomalies(rows)._jdf.queryExecution().optimizedPlan().toString()
     arrays = [line for line in plan.splitlines() if "lambdafunction" in line]
     assert arrays and not any("msg_id" in line for line in arrays)
+
+
+def test_escalations_read_the_topic_once(spark, recorded):
+    found = incidents.alarm_escalations(batch.decode_readings(spark, recorded.dir), src.rules(spark, recorded.dir),
+                                        src.acks(spark, recorded.dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "kafka" not in plan
