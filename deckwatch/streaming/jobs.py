@@ -36,6 +36,9 @@ from deckwatch.sinks import keyed, snapshots
 
 # Arrival window within which an identical payload counts as a producer retry.
 RETRY_WINDOW_S = 600
+# Decoded messages take about twice the space of their files. So many tasks for each
+# split of the files keep a task's share at about half a split.
+TASKS_PER_SPLIT = 4
 
 
 # -- running ---------------------------------------------------------------
@@ -78,6 +81,15 @@ def non_empty(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return step
 
 
+def tasks_for(batch: DataFrame) -> int | None:
+    """Number of tasks to share a batch's messages, if it takes more than the session's shuffles have.
+
+    Splits of files have a largest size, so a task's share doesn't grow with the batch.
+    """
+    tasks = TASKS_PER_SPLIT * batch.rdd.getNumPartitions()
+    return tasks if tasks > int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: dict | None = None) -> None:
     """Feed each batch of messages, parsed once and one row per msg_id, to ``fn``.
@@ -87,7 +99,7 @@ def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     stream keeps no de-duplication state of its own.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = rd.messages_once(batch).persist()
+        parsed = rd.messages_once(batch, tasks=tasks_for(batch)).persist()
         try:
             fn(parsed, batch_id)
         finally:
@@ -98,11 +110,15 @@ def keyed_batches(raw: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
 
 @dataclass
 class Batch:
-    """One micro-batch: its messages, a tag that names it for good, and its query's state folder."""
+    """One micro-batch: its messages, a tag that names it for good, and its query's state folder.
+
+    ``tasks`` is the number of tasks that share it, if the session's shuffles have too few.
+    """
 
     parsed: DataFrame
     tag: str
     state: str
+    tasks: int | None = None
 
     @property
     def readings(self) -> DataFrame:
@@ -141,9 +157,10 @@ def each_message_once(raw: DataFrame, fn: Callable[[Batch], None], checkpoint: s
         if snapshots.last_tag(spark, f"{state}/taken") == tag:
             return
         taken = snapshots.read(spark, f"{state}/taken", offsets.RANGE_SCHEMA)
-        parsed = offsets.not_taken(rd.messages_once(batch, keep_payload_hash), taken).persist()
+        tasks = tasks_for(batch)
+        parsed = offsets.not_taken(rd.messages_once(batch, keep_payload_hash, tasks), taken).persist()
         try:
-            fn(Batch(parsed, tag, state))
+            fn(Batch(parsed, tag, state, tasks))
             snapshots.replace(offsets.with_taken(taken, parsed), f"{state}/taken", tag)
         finally:
             parsed.unpersist()
@@ -463,6 +480,10 @@ def drop_retries(raw: DataFrame, out_path: str, checkpoint: str,
     def step(batch: Batch) -> None:
         new = batch.readings.select("payload_hash", "msg_id", "broker_ts", bucket.alias("bucket"))
         touched = new.select("bucket").distinct()
+        if batch.tasks:
+            # Each task would write a file for every bucket; so a bucket goes to as few tasks as keep all busy.
+            parts = -(-batch.tasks // max(1, touched.count()))
+            new = new.repartition(batch.tasks, "bucket", F.pmod("msg_id", F.lit(parts)))
 
         def merge(stored: DataFrame) -> DataFrame:
             return stored.join(F.broadcast(touched), "bucket", "left_semi").unionByName(new)
@@ -471,6 +492,8 @@ def drop_retries(raw: DataFrame, out_path: str, checkpoint: str,
         near = touched.select(F.explode(F.array(*(F.col("bucket") + i for i in (-1, 0, 1)))).alias("bucket")).distinct()
         arrivals = snapshots.read(batch.parsed.sparkSession, path, ARRIVAL_SCHEMA) \
             .join(F.broadcast(near), "bucket", "left_semi")
+        if batch.tasks:
+            arrivals = arrivals.repartition(batch.tasks, "payload_hash")
         before = F.lag("broker_ts").over(Window.partitionBy("payload_hash").orderBy("broker_ts", "msg_id"))
         gap = F.unix_micros("broker_ts") - F.unix_micros(before)
         retries = arrivals.withColumn("gap", gap).filter(F.col("gap") <= window_us)

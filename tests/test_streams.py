@@ -415,3 +415,57 @@ def test_override_merge_parses_each_message_once(spark, scratch, topic, monkeypa
     sj.override_merge(message_stream(spark, topic["messages"]), override_stream(spark, topic["overrides"]),
                       src.catalog(spark, topic["tables"]), f + "/merged", f + "/checkpoint")
     assert len(plans) == 1 and plans[0].count("from_json(") == 1
+
+
+@pytest.fixture(scope="module")
+def long_topic(spark, scratch):
+    """Messages made up for these tests: 40 devices report every few seconds, some late and some twice."""
+    folder = tempfile.mkdtemp(prefix="long-", dir=scratch)
+    at = "timestamp_seconds(1772409600 + id)"
+    value = ("""'{"sensor_id": "d' || (id % 40) || '", "timestamp": "' || date_format(timestamp_seconds(1772409600 + """
+             """id - if(id % 11 = 0, 200, 0)), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") || '", "sensor_type": "temperature", """
+             """"value": ' || (id % 7) || '}'""")
+    rows = spark.range(4000).selectExpr("id AS msg_id", "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset",
+                                        f"{at} AS broker_ts", f"encode({value}, 'utf-8') AS value")
+    again = rows.filter("msg_id % 9 = 0").selectExpr(
+        "msg_id + 4000 AS msg_id", "topic", "kafka_partition", "msg_id + 4000 AS kafka_offset",
+        "broker_ts + make_interval(0, 0, 0, 0, 0, 0, if(msg_id % 2 = 0, 5, 900)) AS broker_ts", "value")
+    rows.union(again).select(*(F.col(c.split()[0]).cast(c.split()[1]) for c in src.MESSAGES_SCHEMA.split(", "))) \
+        .coalesce(1).write.parquet(folder + "/topic")
+    return folder + "/topic"
+
+
+def test_messages_of_a_large_batch_are_shared_by_more_tasks(spark, scratch, long_topic):
+    """The share of one task must not grow with the batch."""
+    seen = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "12k")
+    try:
+        for job in (sj.keyed_batches, sj.each_message_once):
+            job(message_stream(spark, long_topic), lambda batch, *_: seen.append(
+                getattr(batch, "parsed", batch).groupBy(F.spark_partition_id()).count().collect()), fresh(scratch))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(seen) == 2
+    for tasks in seen:
+        assert sum(t["count"] for t in tasks) == 4445
+        assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_results_do_not_depend_on_the_number_of_tasks(spark, scratch, long_topic):
+    found = []
+    try:
+        for size in ("128m", "12k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            f = fresh(scratch)
+            sj.drop_retries(message_stream(spark, long_topic), f + "/kept", f + "/c1")
+            sj.watermark_windows(message_stream(spark, long_topic), f + "/windows", f + "/c2", final_path=f + "/final")
+            kept = sj.read_kept(spark, f + "/kept")
+            found.append((sorted(r.msg_id for r in kept.select("msg_id").collect()),
+                          *(sorted(map(tuple, t.select(*sj.WINDOW_COLUMNS).collect()))
+                            for t in (sj.read_windows(spark, f + "/windows"), keyed.read(spark, f + "/final")))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    few, many = found
+    assert few == many
+    # Of 445 messages sent again, those after 5 s are retries and those after 15 minutes aren't.
+    assert len(few[0]) == 4445 - 223 and few[1] and few[2]
