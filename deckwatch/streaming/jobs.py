@@ -268,7 +268,9 @@ def watermark_windows(raw: DataFrame, folder: str, checkpoint: str,
         prior = None
         if snapshots.last_tag(spark, marks) != batch.tag:
             prior = snapshots.read(spark, marks, MARK_SCHEMA).agg(F.max("max_ts")).first()[0]
-            kept = series.with_watermark(batch.readings, delay_s, prior_max_ts=F.lit(prior).cast("timestamp"))
+            # Only what the windows need is put in order of arrival.
+            narrow = batch.readings.select("msg_id", "broker_ts", "ts", "sensor_type", "value")
+            kept = series.with_watermark(narrow, delay_s, F.lit(prior).cast("timestamp"), batch.tasks)
             kept = kept.filter(F.col("watermark").isNull() | (F.col("ts") > F.col("watermark")))
             changed = changed_windows(batch, kept)
             store_windows(changed, folder, batch.tag)
