@@ -390,13 +390,36 @@ def test_offset_ranges(spark):
         (0, 11), (20, 20), (edge - 2, edge + 1), (other, other + 5)}
 
 
-def test_tasks_of_a_batch_follow_the_size_of_its_files(spark, scratch):
-    folder = fresh(scratch)
+def land_one_file(spark, folder):
+    """3,000 messages made up for these tests, whose payloads can't be decoded."""
     rows = spark.range(3000).selectExpr("id AS msg_id", "'t' AS topic", "0 AS kafka_partition", "id AS kafka_offset",
                                         "timestamp_seconds(id) AS broker_ts", "encode(uuid(), 'utf-8') AS value")
     rows.select(*(F.col(c.split()[0]).cast(c.split()[1]) for c in src.MESSAGES_SCHEMA.split(", "))) \
         .coalesce(1).write.parquet(folder + "/topic")
-    seen = []
+
+
+@pytest.mark.parametrize("feed", ["keyed_batches", "each_message_once"])
+def test_a_task_gets_no_more_messages_than_its_split_allows(spark, scratch, feed):
+    """A batch of many splits goes to more tasks than the session's shuffles have."""
+    folder, largest = fresh(scratch), []
+    land_one_file(spark, folder)
+
+    def count(batch, *_):
+        rows = getattr(batch, "parsed", batch).groupBy(F.spark_partition_id()).count()
+        largest.append(rows.agg(F.sum("count"), F.max("count")).first())
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        getattr(sj, feed)(message_stream(spark, folder + "/topic"), count, folder + "/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (total, most), = largest
+    assert total == 3000 and most < 3000 / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
+
+
+def test_tasks_of_a_batch_follow_the_size_of_its_files(spark, scratch):
+    folder, seen = fresh(scratch), []
+    land_one_file(spark, folder)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     try:
         sj.each_batch(message_stream(spark, folder + "/topic"), sj.non_empty(
